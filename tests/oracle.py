@@ -50,21 +50,36 @@ def sort_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+def _sorted(rows, digits):
+    """Rows at full precision, ordered by their values rounded to ``digits``."""
+    return [full for _, full in sorted(((sort_key(norm(r, digits)), norm(r, 15)) for r in rows),
+                                       key=lambda p: p[0])]
+
+
 def spark_rows(df, digits=6):
     cols = df.columns
-    return cols, sorted((tuple(norm(r[c], digits) for c in cols) for r in df.collect()), key=sort_key)
+    return cols, _sorted([tuple(r[c] for c in cols) for r in df.collect()], digits)
 
 
 def duck_rows(con, sql, cols, digits=6):
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     idx = [names.index(c) for c in cols]
-    return sorted((tuple(norm(r[i], digits) for i in idx) for r in cur.fetchall()), key=sort_key)
+    return _sorted([tuple(r[i] for i in idx) for r in cur.fetchall()], digits)
+
+
+def close(a, b, rel=1e-6, abs_=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, tables_dir, sql, digits=6):
+    """Same rows up to float tolerance; rows are sorted on values rounded to ``digits``."""
     cols, got = spark_rows(df, digits)
     want = duck_rows(duck(tables_dir), sql, cols, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"
+        assert close(g, w), f"first difference:\n spark  {g}\n duckdb {w}"
