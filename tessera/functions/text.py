@@ -68,7 +68,7 @@ def parse_flag(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Date when the trimmed text is a real yyyy-MM-dd calendar date, else NULL."""
     t = trimmed(c)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def is_real_date(c: Column | str) -> Column:
