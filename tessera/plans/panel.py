@@ -101,28 +101,32 @@ COMPLETE_ROWS_SQL = "SELECT * FROM account_months WHERE " + " AND ".join(
     f"({clean(c)}) IS NOT NULL" for c in PANEL_COLUMNS)
 
 
+CELL_CLASSES = ["n_null", "n_empty", "n_na", "n_int", "n_double", "n_string"]
+
+
+def cell_class(c: str) -> F.Column:
+    """0 NULL, 1 empty, 2 NA, 3 integer, 4 decimal, 5 other text; each pattern tested at most once."""
+    t = text.trimmed(c)
+    return (F.when(t.isNull(), 0).when(t == "", 1).when(t == "NA", 2)
+            .when(t.rlike(text.INT_PATTERN), 3).when(t.rlike(text.DECIMAL_PATTERN), 4).otherwise(5))
+
+
 def panel_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column, how many cells are NULL, empty, NA, integer, decimal or other text, and
-    the narrowest type that holds every value. One aggregate pass over the wide rows."""
+    the narrowest type that holds every value.
+
+    Each cell is classed once; the (column, class) counts are a group-by with at most
+    48 x 6 keys, combined map-side, so the shuffle is tiny whatever the row count.
+    """
     raw = raw_panel(spark, tables_dir)
-    structs = []
-    counts = raw.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[F.count_if(cond).alias(f"{k}_{i}")
-                       for i, c in enumerate(PANEL_COLUMNS)
-                       for k, cond in _classes(text.trimmed(c)).items()])
-    for i, c in enumerate(PANEL_COLUMNS):
-        n = {k: F.col(f"{k}_{i}") for k in ("n_null", "n_empty", "n_na", "n_int", "n_double")}
-        n_string = F.col("_rows") - sum(n.values())
-        inferred = (F.when(n_string > 0, "string").when(n["n_double"] > 0, "double")
-                    .when(n["n_int"] > 0, "int").otherwise("none"))
-        structs.append(F.struct(F.lit(c).alias("column_name"), *[v.alias(k) for k, v in n.items()],
-                                n_string.alias("n_string"), inferred.alias("inferred_type")))
-    return counts.select(F.inline(F.array(*structs)))
-
-
-def _classes(t):
-    return {"n_null": t.isNull(), "n_empty": t == "", "n_na": t == "NA",
-            "n_int": t.rlike(text.INT_PATTERN), "n_double": t.rlike(text.DECIMAL_PATTERN)}
+    classes = raw.select(F.posexplode(F.array(*[cell_class(c) for c in PANEL_COLUMNS])).alias("_pos", "_cls"))
+    counts = classes.groupBy("_pos").agg(
+        *[F.count_if(F.col("_cls") == k).alias(name) for k, name in enumerate(CELL_CLASSES)])
+    names = F.array(*[F.lit(c) for c in PANEL_COLUMNS])
+    inferred = (F.when(F.col("n_string") > 0, "string").when(F.col("n_double") > 0, "double")
+                .when(F.col("n_int") > 0, "int").otherwise("none"))
+    return counts.select(F.element_at(names, F.col("_pos") + 1).alias("column_name"), *CELL_CLASSES,
+                         inferred.alias("inferred_type"))
 
 
 PANEL_COLUMN_TYPES_SQL = " UNION ALL ".join(

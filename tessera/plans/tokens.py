@@ -206,8 +206,9 @@ def feature_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> Data
 
 
 def feature_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts, cols = _tokens(spark, tables_dir)
-    return profile.fill_counts(parts, cols).select("feature", F.col("n_filled").cast("bigint"))
+    """Distinct parts with a present token, per feature, from each part's filled columns."""
+    filled = part_presence_patterns(spark, tables_dir).select(F.explode("filled").alias("feature"))
+    return filled.groupBy("feature").agg(F.count(F.lit(1)).alias("n_filled"))
 
 
 FEATURE_FILL_COUNTS_SQL = _TOKEN_CELLS_CTE + """
@@ -228,9 +229,19 @@ FROM cells GROUP BY feature
 
 # --- per-part rows ---------------------------------------------------------
 
+def _per_part(spark: SparkSession, tables_dir: str, fn) -> DataFrame:
+    """Apply a per-row projection to the token rows, then collapse copies of a part.
+
+    Copies of a part give identical projected rows, so deduplicating the narrow
+    projection is equivalent to deduplicating the wide rows and shuffles far less.
+    """
+    raw = read_table(spark, tables_dir, "part_tokens")
+    cols = profile.value_columns(raw, [KEY])
+    return fn(profile.drop_header_rows(raw, KEY), cols).distinct()
+
+
 def part_presence_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts, cols = _tokens(spark, tables_dir)
-    return profile.presence_patterns(parts, KEY, cols)
+    return _per_part(spark, tables_dir, lambda rows, cols: profile.presence_patterns(rows, KEY, cols))
 
 
 PART_PRESENCE_PATTERNS_SQL = _TOKEN_CELLS_CTE + """
@@ -254,8 +265,7 @@ FROM p GROUP BY pattern
 
 
 def part_token_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts, cols = _tokens(spark, tables_dir)
-    return profile.token_sequence(parts, KEY, cols)
+    return _per_part(spark, tables_dir, lambda rows, cols: profile.token_sequence(rows, KEY, cols))
 
 
 PART_TOKEN_SEQUENCE_SQL = _TOKEN_CELLS_CTE + """
