@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import text
 from tessera.operators.ordering import row_index
 
 # Dictionaries up to this many entries are turned into one map and shipped to every
@@ -36,7 +37,7 @@ def lookup_codes(df: DataFrame, key: str, cols: Sequence[str], dictionary: DataF
                  max_map_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
     """Replace each of ``cols`` by its dictionary code, as one array column ``out`` (double).
 
-    ``value_of(column)`` gives the dictionary key for a cell. When the dictionary's
+    ``value_of(column)`` gives the SQL text of a cell's dictionary key. When the dictionary's
     entry count is at most ``max_map_entries`` it becomes a single map value joined to
     every row through a one-row broadcast, and the lookup is a narrow projection. Past
     that bound the cells are melted, joined to the dictionary and regrouped by key.
@@ -46,15 +47,17 @@ def lookup_codes(df: DataFrame, key: str, cols: Sequence[str], dictionary: DataF
         mapping = dictionary.agg(
             F.map_from_entries(F.collect_list(F.struct(F.col(value), F.col(code).cast("double"))))
             .alias("_codes"))
-        looked = F.array(*[F.element_at(F.col("_codes"), value_of(c)) for c in cols])
+        looked = F.expr("array(" + ", ".join(f"element_at(_codes, {value_of(c)})" for c in cols) + ")")
         return df.crossJoin(F.broadcast(mapping)).select(F.col(key), looked.alias(out))
-    cells = df.select(F.col(key), F.posexplode(F.array(*[value_of(c) for c in cols])).alias("_pos", value))
+    cells = df.select(F.col(key), F.posexplode(F.expr("array(" + ", ".join(value_of(c) for c in cols) + ")"))
+                      .alias("_pos", value))
     joined = cells.join(dictionary.select(value, F.col(code).cast("double").alias(code)), value, "left")
     return (joined.groupBy(key)
             .agg(F.array_sort(F.collect_list(F.struct("_pos", code))).alias("_pairs"))
             .select(F.col(key), F.transform("_pairs", lambda p: p[code]).alias(out)))
 
 
-def coalesce_absent(c: Column | str, absent: str = "") -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNull() | (c == F.lit("")), F.lit(absent)).otherwise(c)
+def sql_coalesce_absent(c: str, absent: str = "") -> str:
+    """SQL: the token, or ``absent`` when the cell is NULL or ''."""
+    r = text.ref(c)
+    return f"CASE WHEN {r} IS NULL OR {r} = '' THEN {text.lit(absent)} ELSE {r} END"

@@ -16,6 +16,7 @@ from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import text
 from tessera.operators.reshape import melt
 
 
@@ -73,7 +74,7 @@ def _gram_partials(df: DataFrame, cols: Sequence[str], shifts: np.ndarray) -> Da
             "xx": xx.ravel()[keep], "xm": xm.ravel()[keep], "mm": mm.ravel()[keep],
         })
 
-    data = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)])
+    data = df.selectExpr(*[f"CAST({text.ref(c)} AS DOUBLE) AS {n}" for c, n in zip(cols, names)])
     schema = "i int, j int, xx double, xm double, mm double"
     return (data.mapInPandas(per_partition, schema)
             .groupBy("i", "j").agg(F.sum("xx").alias("xx"), F.sum("xm").alias("xm"),
@@ -86,13 +87,13 @@ def pairwise_covariance(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Values are shifted by each column's overall mean before the cross products, which
     keeps the one-pass formula accurate; covariance does not change under a shift.
     """
-    means_row = df.agg(*[F.avg(F.col(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    means_row = df.selectExpr(*[f"avg({text.ref(c)}) AS m{i}" for i, c in enumerate(cols)]).first()
     shifts = np.array([0.0 if means_row[i] is None else float(means_row[i]) for i in range(len(cols))])
     g = _gram_partials(df, cols, shifts)
     t = g.alias("t").join(g.alias("u"), (F.col("t.i") == F.col("u.j")) & (F.col("t.j") == F.col("u.i")))
     n = F.col("t.mm")
     cov = (F.col("t.xx") - F.col("t.xm") * F.col("u.xm") / n) / (n - 1)
-    names = F.array(*[F.lit(c) for c in cols])
+    names = F.expr("array(" + ", ".join(text.lit(c) for c in cols) + ")")
     return (t.where(n >= 2)
             .select(F.element_at(names, F.col("t.i") + 1).alias("feature_a"),
                     F.element_at(names, F.col("t.j") + 1).alias("feature_b"),

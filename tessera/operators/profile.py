@@ -13,18 +13,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import text
 from tessera.operators.reshape import melt
 
 
-def present_token(c: Column | str) -> Column:
-    """A token cell is present when it is neither NULL nor ''."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isNotNull() & (c != F.lit(""))
+def sql_present_token(c: str) -> str:
+    """SQL: a token cell is present when it is neither NULL nor ''."""
+    r = text.ref(c)
+    return f"({r} IS NOT NULL AND {r} <> '')"
 
 
-def present_value(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isNotNull()
+def sql_present_value(c: str) -> str:
+    return f"({text.ref(c)} IS NOT NULL)"
+
+
+def present_token(c: str) -> Column:
+    return F.expr(sql_present_token(c))
+
+
+def present_value(c: str) -> Column:
+    return F.expr(sql_present_value(c))
 
 
 def drop_header_rows(df: DataFrame, key: str = "Id", header: str | None = None) -> DataFrame:
@@ -51,10 +59,10 @@ def value_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in set(exclude)]
 
 
-def table_shape(df: DataFrame, key: str, cols: Sequence[str], present=present_token) -> DataFrame:
+def table_shape(df: DataFrame, key: str, cols: Sequence[str], present=sql_present_token) -> DataFrame:
     """Rows as stored, distinct keys, columns, cells and present cells (over distinct keys)."""
     rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    n_present = F.size(F.filter(F.array(*[present(c) for c in cols]), lambda x: x))
+    n_present = F.expr("size(filter(array(" + ", ".join(present(c) for c in cols) + "), x -> x))")
     parts = (
         distinct_rows(drop_header_rows(df, key))
         .agg(F.count(F.lit(1)).alias("n_parts"), F.sum(n_present).alias("n_filled"))
@@ -67,11 +75,11 @@ def table_shape(df: DataFrame, key: str, cols: Sequence[str], present=present_to
     )
 
 
-def presence_patterns(df: DataFrame, key: str, cols: Sequence[str], present=present_token,
+def presence_patterns(df: DataFrame, key: str, cols: Sequence[str], present=sql_present_token,
                       sep: str = ", ") -> DataFrame:
     """Per row, names of its present columns in column order: as text ('' if none) and as array."""
-    named = F.array(*[F.when(present(c), F.lit(c)) for c in cols])
-    filled = F.filter(named, lambda x: x.isNotNull())
+    named = "array(" + ", ".join(f"CASE WHEN {present(c)} THEN {text.lit(c)} END" for c in cols) + ")"
+    filled = F.expr(f"filter({named}, x -> x IS NOT NULL)")
     return df.select(F.col(key), F.array_join(filled, sep).alias("pattern"), filled.alias("filled"))
 
 
@@ -79,22 +87,23 @@ def pattern_counts(patterns: DataFrame) -> DataFrame:
     return patterns.groupBy("pattern").agg(F.count(F.lit(1)).alias("n_parts"))
 
 
-def token_sequence(df: DataFrame, key: str, cols: Sequence[str], present=present_token,
+def token_sequence(df: DataFrame, key: str, cols: Sequence[str], present=sql_present_token,
                    sep: str = ", ") -> DataFrame:
     """Per row, its present values joined in column order, duplicates kept, and how many."""
-    vals = F.filter(F.array(*[F.when(present(c), F.col(c)) for c in cols]), lambda x: x.isNotNull())
+    arr = "array(" + ", ".join(f"CASE WHEN {present(c)} THEN {text.ref(c)} END" for c in cols) + ")"
+    vals = F.expr(f"filter({arr}, x -> x IS NOT NULL)")
     return df.select(F.col(key), F.array_join(vals, sep).alias("tokens"),
                      F.size(vals).cast("int").alias("n_tokens"))
 
 
-def present_cells(df: DataFrame, key: str, cols: Sequence[str], present=present_token) -> DataFrame:
+def present_cells(df: DataFrame, key: str, cols: Sequence[str], present=sql_present_token) -> DataFrame:
     """(key, feature, pos, value) for present cells only."""
-    return melt(df, [key], cols, keep_missing=False, present=present)
+    return melt(df, [key], cols, keep_missing=False, present_sql=present)
 
 
-def fill_counts(df: DataFrame, cols: Sequence[str], present=present_token) -> DataFrame:
+def fill_counts(df: DataFrame, cols: Sequence[str], present=sql_present_token) -> DataFrame:
     """Present cells per column in one pass over the wide rows; empty columns drop out."""
-    counts = df.agg(*[F.count_if(present(c)).alias(f"_{i}") for i, c in enumerate(cols)])
+    counts = df.agg(*[F.expr(f"count_if({present(c)})").alias(f"_{i}") for i, c in enumerate(cols)])
     rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_{i}").alias("n_filled"))
                      for i, c in enumerate(cols)])
     return counts.select(F.inline(rows)).where(F.col("n_filled") > 0)

@@ -12,25 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import text
+
 
 def melt(df: DataFrame, ids: Sequence[str], cols: Sequence[str], *, feature: str = "feature",
-         pos: str | None = "pos", value: str = "value", value_expr=None,
-         keep_missing: bool = True, present=None, pos_base: int = 1) -> DataFrame:
+         pos: str | None = "pos", value: str = "value", value_sql=None,
+         keep_missing: bool = True, present_sql=None, pos_base: int = 1) -> DataFrame:
     """One row per (ids..., column): the column name, its 1-based position and its value.
 
-    ``value_expr(name)`` maps each column to the value to emit (default: the column).
-    With ``keep_missing=False`` cells for which ``present(value)`` is false are dropped
-    right after the explode, before anything downstream sees them.
+    ``value_sql(name)`` gives the SQL text of the value to emit for a column (default:
+    the column). With ``keep_missing=False`` cells for which ``present_sql(value)`` is
+    false (default: NULL cells) are dropped right after the explode. The value array
+    is one SQL expression, so hundreds of columns cost one call into the JVM.
     """
-    value_expr = value_expr or (lambda c: F.col(c))
-    names = F.array(*[F.lit(c) for c in cols])
-    exploded = df.select(
-        *[F.col(i) for i in ids],
-        F.posexplode(F.array(*[value_expr(c) for c in cols])).alias("_pos", value),
-    )
+    value_sql = value_sql or text.ref
+    values = F.expr("array(" + ", ".join(value_sql(c) for c in cols) + ")")
+    names = F.expr("array(" + ", ".join(text.lit(c) for c in cols) + ")")
+    exploded = df.select(*[F.col(i) for i in ids], F.posexplode(values).alias("_pos", value))
     if not keep_missing:
-        exploded = exploded.where(present(F.col(value)) if present else F.col(value).isNotNull())
-    out = [F.col(i) for i in ids] +[F.element_at(names, F.col("_pos") + 1).alias(feature)]
+        cond = present_sql(text.ref(value)) if present_sql else f"{text.ref(value)} IS NOT NULL"
+        exploded = exploded.where(cond)
+    out = [F.col(i) for i in ids] + [F.element_at(names, F.col("_pos") + 1).alias(feature)]
     if pos:
         out.append((F.col("_pos") + pos_base).cast("int").alias(pos))
     out.append(F.col(value))
@@ -53,7 +55,7 @@ def pivot_strings(cells: DataFrame, ids: Sequence[str], feature: str, value: str
 
 def array_to_columns(df: DataFrame, col: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Spread an array column over named columns (``get`` gives NULL past the end)."""
-    return df.select(*keep, *[F.get(F.col(col), i).alias(n) for i, n in enumerate(names)])
+    return df.select(*keep, *[F.expr(f"get({text.ref(col)}, {i})").alias(n) for i, n in enumerate(names)])
 
 
 def columns_to_rows(df: DataFrame, names: Sequence[str], name_col: str, value_cols: dict[str, Sequence[Column]]) -> DataFrame:

@@ -47,7 +47,7 @@ def measure_cells_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One cell per part and measurement, carrying the response; absent values as 9999999."""
     parts, cols = distinct_parts(spark, tables_dir)
     cells = melt(parts.withColumnRenamed(LABEL, "response"), [KEY, "response"], cols, pos=None,
-                 value_expr=lambda c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_MEASURE)))
+                 value_sql=lambda c: f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING_MEASURE})")
     return cells.select(KEY, "feature", "response", "value")
 
 
@@ -61,8 +61,8 @@ def measure_token_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, shared token codes and response of each part in one row."""
     from tessera.plans.tokens import token_code_pivot
     parts, cols = distinct_parts(spark, tables_dir)
-    measures = parts.select(F.col(KEY), F.array(*[F.col(c).cast("double") for c in cols]).alias("measures"),
-                            F.col(LABEL))
+    measures = parts.select(F.col(KEY), F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in cols) + ")")
+                            .alias("measures"), F.col(LABEL))
     codes = token_code_pivot(spark, tables_dir)
     return measures.join(codes, KEY).select(KEY, "measures", "token_codes", LABEL)
 

@@ -90,11 +90,7 @@ VALID_DATE_ROWS_SQL = (f"SELECT * FROM account_months WHERE ({as_date('fecha_dat
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with no missing field (NULL, '' or 'NA' after trimming), values unchanged."""
     raw = raw_panel(spark, tables_dir)
-    cond = None
-    for c in PANEL_COLUMNS:
-        ok = ~text.is_missing(c)
-        cond = ok if cond is None else cond & ok
-    return raw.where(cond)
+    return raw.where(" AND ".join(f"NOT {text.sql_is_missing(c)}" for c in PANEL_COLUMNS))
 
 
 COMPLETE_ROWS_SQL = "SELECT * FROM account_months WHERE " + " AND ".join(
@@ -104,11 +100,12 @@ COMPLETE_ROWS_SQL = "SELECT * FROM account_months WHERE " + " AND ".join(
 CELL_CLASSES = ["n_null", "n_empty", "n_na", "n_int", "n_double", "n_string"]
 
 
-def cell_class(c: str) -> F.Column:
-    """0 NULL, 1 empty, 2 NA, 3 integer, 4 decimal, 5 other text; each pattern tested at most once."""
-    t = text.trimmed(c)
-    return (F.when(t.isNull(), 0).when(t == "", 1).when(t == "NA", 2)
-            .when(t.rlike(text.INT_PATTERN), 3).when(t.rlike(text.DECIMAL_PATTERN), 4).otherwise(5))
+def cell_class(c: str) -> str:
+    """SQL: 0 NULL, 1 empty, 2 NA, 3 integer, 4 decimal, 5 other text; each pattern tested at most once."""
+    t = text.sql_trimmed(c)
+    return (f"CASE WHEN {t} IS NULL THEN 0 WHEN {t} = '' THEN 1 WHEN {t} = 'NA' THEN 2 "
+            f"WHEN {t} RLIKE {text.lit(text.INT_PATTERN)} THEN 3 "
+            f"WHEN {t} RLIKE {text.lit(text.DECIMAL_PATTERN)} THEN 4 ELSE 5 END")
 
 
 def panel_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +116,8 @@ def panel_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     48 x 6 keys, combined map-side, so the shuffle is tiny whatever the row count.
     """
     raw = raw_panel(spark, tables_dir)
-    classes = raw.select(F.posexplode(F.array(*[cell_class(c) for c in PANEL_COLUMNS])).alias("_pos", "_cls"))
+    classes = raw.select(F.posexplode(F.expr("array(" + ", ".join(cell_class(c) for c in PANEL_COLUMNS) + ")"))
+                         .alias("_pos", "_cls"))
     counts = classes.groupBy("_pos").agg(
         *[F.count_if(F.col("_cls") == k).alias(name) for k, name in enumerate(CELL_CLASSES)])
     names = F.array(*[F.lit(c) for c in PANEL_COLUMNS])

@@ -50,9 +50,9 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct parts, columns, cells and filled cells of both wide part tables."""
     tokens = read_table(spark, tables_dir, "part_tokens")
     measures = read_table(spark, tables_dir, "part_measures")
-    tok = profile.table_shape(tokens, KEY, profile.value_columns(tokens, [KEY]), profile.present_token)
+    tok = profile.table_shape(tokens, KEY, profile.value_columns(tokens, [KEY]), profile.sql_present_token)
     mea = profile.table_shape(measures.withColumn(KEY, F.col(KEY).cast("string")), KEY,
-                              profile.value_columns(measures, [KEY]), profile.present_value)
+                              profile.value_columns(measures, [KEY]), profile.sql_present_value)
     return (tok.select(F.lit("part_tokens").alias("table_name"), "*")
             .unionByName(mea.select(F.lit("part_measures").alias("table_name"), "*")))
 
@@ -82,7 +82,7 @@ def token_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per part and token column, absent cells as NULL."""
     parts, cols = _tokens(spark, tables_dir)
     return melt(parts, [KEY], cols,
-                value_expr=lambda c: F.when(profile.present_token(c), F.col(c)))
+                value_sql=lambda c: f"CASE WHEN {profile.sql_present_token(c)} THEN `{c}` END")
 
 
 _TOKEN_CELLS_CTE = """
@@ -101,7 +101,7 @@ TOKEN_CELLS_SQL = _TOKEN_CELLS_CTE + "SELECT Id, feature, pos, value FROM cells"
 def token_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each token occurs over all cells, absence counted as ''."""
     parts, cols = _tokens(spark, tables_dir)
-    cells = melt(parts, [KEY], cols, pos=None, value_expr=lambda c: encode.coalesce_absent(c))
+    cells = melt(parts, [KEY], cols, pos=None, value_sql=encode.sql_coalesce_absent)
     return profile.value_counts(cells)
 
 
@@ -123,7 +123,7 @@ def token_code_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per part, the shared codes of its 277 token cells as one array, in column order."""
     parts, cols = _tokens(spark, tables_dir)
     dictionary = token_shared_codes(spark, tables_dir)
-    coded = encode.lookup_codes(parts, KEY, cols, dictionary, encode.coalesce_absent, "token_codes")
+    coded = encode.lookup_codes(parts, KEY, cols, dictionary, encode.sql_coalesce_absent, "token_codes")
     return coded.select(F.col(KEY).cast("bigint").alias(KEY), "token_codes")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import text
@@ -28,10 +28,11 @@ TYPED_COLUMNS = KEYS + PANEL_COLUMNS
 REJECT_COLUMNS = KEYS + ["n_fields", "line"]
 
 
-def _repaired(fields: Column, n: Column) -> Column:
-    merged = F.array(F.concat(F.get(fields, SPLIT_AT), F.get(fields, SPLIT_AT + 1)))
-    repaired = F.concat(F.slice(fields, 1, SPLIT_AT), merged, F.slice(fields, SPLIT_AT + 3, N_FIELDS))
-    return F.when(n == N_FIELDS + 1, repaired).otherwise(fields)
+def _repaired(raw: str, n: str) -> text.Sql:
+    """SQL text: the fields, with the two halves of a split province name joined."""
+    merged = f"array(concat(get({raw}, {SPLIT_AT}), get({raw}, {SPLIT_AT + 1})))"
+    repaired = f"concat(slice({raw}, 1, {SPLIT_AT}), {merged}, slice({raw}, {SPLIT_AT + 3}, {N_FIELDS}))"
+    return text.Sql(f"CASE WHEN {n} = {N_FIELDS + 1} THEN {repaired} ELSE {raw} END")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -39,21 +40,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Blank and header lines are dropped here.
     """
-    clean = text.strip_spaces_quotes(F.col("line"))
-    staged = lines.select(*KEYS, "line", F.split(clean, ",", -1).alias("_raw"), (clean == "").alias("_blank"))
-    staged = staged.where(~F.col("_blank") & (F.get(F.col("_raw"), 0) != F.lit("fecha_dato")))
-    n = F.size("_raw")
-    fields = _repaired(F.col("_raw"), n)
-    ok_count = n.isin(N_FIELDS, N_FIELDS + 1)
-    ok_date = text.parse_date(F.get(fields, 0)).isNotNull()
-    return staged.select(*KEYS, "line", n.cast("int").alias("n_fields"), fields.alias("_fields"),
-                         F.coalesce(ok_count & ok_date, F.lit(False)).alias("_accepted"))
+    clean = text.sql_strip_spaces_quotes("line")
+    staged = lines.select(*KEYS, "line", F.expr(f"split({clean}, ',', -1)").alias("_raw"),
+                          F.expr(f"{clean} = ''").alias("_blank"))
+    staged = staged.where("NOT _blank AND get(_raw, 0) <> 'fecha_dato'")
+    staged = staged.select(*KEYS, "line", F.expr("size(_raw)").cast("int").alias("n_fields"),
+                           F.expr(_repaired("_raw", "size(_raw)")).alias("_fields"))
+    ok_date = text.sql_parse_date(text.Sql("get(_fields, 0)"))
+    accepted = f"coalesce(n_fields IN ({N_FIELDS}, {N_FIELDS + 1}) AND {ok_date} IS NOT NULL, false)"
+    return staged.select(*KEYS, "line", "n_fields", "_fields", F.expr(accepted).alias("_accepted"))
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Accepted lines as typed panel rows, keyed by file and line number."""
     acc = classified.where("_accepted")
-    return acc.select(*KEYS, *[typed_column(c, F.get(F.col("_fields"), i)) for i, c in enumerate(PANEL_COLUMNS)])
+    return acc.select(*KEYS, *[typed_column(c, text.Sql(f"get(_fields, {i})")) for i, c in enumerate(PANEL_COLUMNS)])
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:

@@ -14,22 +14,26 @@ from tessera.sources.panel_schema import (DOUBLE_COLUMNS, INT_COLUMNS, PANEL_COL
                                           PRODUCT_COLUMNS)
 
 
-def typed_column(name: str, c: Column | None = None) -> Column:
-    """The typed, cleaned expression for panel column ``name``."""
-    c = F.col(name) if c is None else c
+def sql_typed(name: str, src: str | None = None) -> text.Sql:
+    """SQL text of the typed, cleaned value of panel column ``name`` read from ``src``
+    (the column itself by default, or any expression text)."""
+    src = name if src is None else src
     if name == "fecha_dato":
-        out = text.parse_date(c)
-    elif name == "ncodpers":
-        out = text.parse_long(c)
-    elif name in INT_COLUMNS:
-        out = text.parse_int(c)
-    elif name in DOUBLE_COLUMNS:
-        out = text.parse_double(c)
-    elif name in PRODUCT_COLUMNS:
-        out = text.parse_flag(c)
-    else:
-        out = text.clean_text(c)
-    return out.alias(name)
+        return text.sql_parse_date(src)
+    if name == "ncodpers":
+        return text.sql_parse_int(src, "BIGINT")
+    if name in INT_COLUMNS:
+        return text.sql_parse_int(src)
+    if name in DOUBLE_COLUMNS:
+        return text.sql_parse_double(src)
+    if name in PRODUCT_COLUMNS:
+        return text.sql_parse_flag(src)
+    return text.sql_clean_text(src)
+
+
+def typed_column(name: str, src: str | None = None) -> Column:
+    """The typed, cleaned expression for panel column ``name``."""
+    return F.expr(sql_typed(name, src)).alias(name)
 
 
 def typed_panel(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -40,7 +44,7 @@ def typed_panel(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return raw.select(*[typed_column(c) for c in (columns or PANEL_COLUMNS)])
 
 
-def typed_customer_id(c: Column | str = "ncodpers") -> Column:
+def typed_customer_id(c: str = "ncodpers") -> Column:
     return text.parse_long(c).alias("ncodpers")
 
 

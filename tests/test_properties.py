@@ -41,7 +41,7 @@ def test_distinct_values_are_exact(spark, wide):
 
 def test_melt_then_pivot_is_identity(spark, wide):
     parts = profile.clean_tokens(wide)
-    cells = reshape.melt(parts, ["Id"], COLS, value_expr=lambda c: F.when(profile.present_token(c), F.col(c)))
+    cells = reshape.melt(parts, ["Id"], COLS, value_sql=lambda c: f"CASE WHEN {profile.sql_present_token(c)} THEN `{c}` END")
     back = reshape.pivot_strings(cells, ["Id"], "feature", "value", COLS)
     want = parts.select("Id", *[F.when(profile.present_token(c), F.col(c)).alias(c) for c in COLS])
     assert sorted(back.select("Id", *COLS).collect()) == sorted(want.collect())
