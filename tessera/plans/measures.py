@@ -27,9 +27,9 @@ def measure_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in (KEY, LABEL)]
 
 
-def distinct_parts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+def distinct_parts(spark: SparkSession, tables_dir: str, spread: bool = False) -> tuple[DataFrame, list[str]]:
     """Measurement rows with one row per part (rows sharing an Id are copies)."""
-    raw = read_table(spark, tables_dir, "part_measures")
+    raw = read_table(spark, tables_dir, "part_measures", spread=spread)
     return raw.dropDuplicates([KEY]), measure_columns(raw)
 
 
@@ -153,7 +153,7 @@ FROM cells WHERE value IS NOT NULL
 
 
 def measure_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts, cols = distinct_parts(spark, tables_dir)
+    parts, cols = distinct_parts(spark, tables_dir, spread=True)
     return multivariate.pairwise_covariance(parts, cols)
 
 

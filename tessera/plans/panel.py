@@ -22,8 +22,8 @@ ENTITY, PERIOD = P.ENTITY, P.PERIOD
 FLAGS_AND_KEYS = [PERIOD, ENTITY] + PRODUCT_COLUMNS
 
 
-def raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "account_months")
+def raw_panel(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, tables_dir, "account_months", spread=spread)
 
 
 def panel(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def panel_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each cell is classed once; the (column, class) counts are a group-by with at most
     48 x 6 keys, combined map-side, so the shuffle is tiny whatever the row count.
     """
-    raw = raw_panel(spark, tables_dir)
+    raw = raw_panel(spark, tables_dir, spread=True)
     classes = raw.select(F.posexplode(F.expr("array(" + ", ".join(cell_class(c) for c in PANEL_COLUMNS) + ")"))
                          .alias("_pos", "_cls"))
     counts = classes.groupBy("_pos").agg(

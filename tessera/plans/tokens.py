@@ -20,7 +20,7 @@ KEY = "Id"
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    raw = read_table(spark, tables_dir, "part_tokens")
+    raw = read_table(spark, tables_dir, "part_tokens", spread=True)
     return profile.clean_tokens(raw, KEY), profile.value_columns(raw, [KEY])
 
 
@@ -48,7 +48,7 @@ FROM part_tokens
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct parts, columns, cells and filled cells of both wide part tables."""
-    tokens = read_table(spark, tables_dir, "part_tokens")
+    tokens = read_table(spark, tables_dir, "part_tokens", spread=True)
     measures = read_table(spark, tables_dir, "part_measures")
     tok = profile.table_shape(tokens, KEY, profile.value_columns(tokens, [KEY]), profile.sql_present_token)
     mea = profile.table_shape(measures.withColumn(KEY, F.col(KEY).cast("string")), KEY,
@@ -235,7 +235,7 @@ def _per_part(spark: SparkSession, tables_dir: str, fn) -> DataFrame:
     Copies of a part give identical projected rows, so deduplicating the narrow
     projection is equivalent to deduplicating the wide rows and shuffles far less.
     """
-    raw = read_table(spark, tables_dir, "part_tokens")
+    raw = read_table(spark, tables_dir, "part_tokens", spread=True)
     cols = profile.value_columns(raw, [KEY])
     return fn(profile.drop_header_rows(raw, KEY), cols).distinct()
 

@@ -11,9 +11,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<tables_dir>/<name>.parquet``. Column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """``<tables_dir>/<name>.parquet``. Column pruning and filters reach the scan.
+
+    With ``spread``, a table stored in fewer splits than the session has cores (one
+    small file, say) is redistributed round-robin right after the scan, so the
+    per-cell parsing that follows runs on every core. A table large enough to be
+    read in many splits is left as it is: no extra shuffle at scale.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
