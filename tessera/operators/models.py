@@ -109,10 +109,16 @@ def label_indexer(label: str, out: str) -> StringIndexer:
     return StringIndexer(inputCol=label, outputCol=out, stringOrderType="frequencyDesc")
 
 
+def decode_labels(df: DataFrame, col: str, labels: Sequence[str], out: str) -> DataFrame:
+    """Predicted label index back to its label text."""
+    from pyspark.ml.feature import IndexToString
+    return IndexToString(inputCol=col, outputCol=out, labels=list(labels)).transform(df)
+
+
 def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
 __all__ = ["Pipeline", "PipelineModel", "assemble", "fit_vector_indexer", "forest", "boosted_trees", "mlp",
            "class_probability", "majority_label", "holdout_errors", "parallel_map", "tree_nodes",
-           "label_indexer", "save"]
+           "label_indexer", "decode_labels", "save"]

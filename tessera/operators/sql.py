@@ -1,0 +1,11 @@
+"""Running Spark SQL over DataFrames registered as views."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and run ``query`` against it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)

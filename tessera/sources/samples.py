@@ -33,3 +33,16 @@ def dense_features(indices: Column, values: Column, size: Column) -> Column:
 
 def to_vectors(parsed: DataFrame, out: str = "features") -> DataFrame:
     return parsed.withColumn(out, array_to_vector(dense_features(F.col("indices"), F.col("values"), F.col("size"))))
+
+
+def read_libsvm(spark, path: str, num_features: int | None = None) -> DataFrame:
+    """LIBSVM files ('label index:value ...', 1-based indices) as label and sparse vector."""
+    reader = spark.read.format("libsvm")
+    if num_features:
+        reader = reader.option("numFeatures", num_features)
+    return reader.load(path)
+
+
+def write_sample_lines(df: DataFrame, path: str, line: str = "line") -> None:
+    """Write sample lines already in LIBSVM form as text files."""
+    df.select(F.col(line).alias("value")).write.mode("overwrite").text(path)
