@@ -144,11 +144,13 @@ def group_mean_impute(df: DataFrame, col: str, by: str, flag: str) -> DataFrame:
     """Fill ``col`` with the mean of its group (NULL group included); if the group has no
     known value, with the overall mean. ``flag`` marks filled rows.
 
-    Group means are a partially aggregated group-by whose size is the number of groups;
-    the overall mean is a one-row aggregate attached with a one-row cross join.
+    Group sums and counts are one partially aggregated group-by whose size is the number
+    of groups; the overall mean is derived from them, so the input is aggregated once
+    and both uses of the group table share one shuffle.
     """
-    means = df.groupBy(by).agg(F.avg(col).alias("_gmean"))
-    overall = df.agg(F.avg(col).alias("_omean"))
+    groups = df.groupBy(by).agg(F.sum(col).alias("_gsum"), F.count(col).alias("_gn"))
+    overall = groups.agg((F.sum("_gsum") / F.sum("_gn")).alias("_omean"))
+    means = groups.select(by, (F.col("_gsum") / F.col("_gn")).alias("_gmean"))
     joined = df.join(means, df[by].eqNullSafe(means[by]), "left").drop(means[by]).crossJoin(F.broadcast(overall))
     filled = F.coalesce(F.col(col), F.col("_gmean"), F.col("_omean"))
     return joined.withColumn(flag, F.col(col).isNull()).withColumn(col, filled).drop("_gmean", "_omean")

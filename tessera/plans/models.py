@@ -45,16 +45,21 @@ CCO = PRODUCT_COLUMNS.index("ind_cco_fin_ult1")
 
 # --- feature tables -------------------------------------------------------------------
 
-def _encoders_and_history(spark: SparkSession, tables_dir: str, include_target: bool):
-    latest = customer_latest_attributes(spark, tables_dir)
-    history = P.history_and_target(customer_month_table(spark, tables_dir), TARGET_MONTH,
-                                   include_target=include_target)
+def _encoders_and_history(spark: SparkSession, tables_dir: str, include_target: bool, out_dir: str):
+    """Per-customer latest attributes and histories, each written once under ``out_dir``
+    and read back, so the encoder fits and the feature join scan small tables instead
+    of rolling up the panel again; then the encoders fitted on the latest attributes."""
+    latest_path, history_path = os.path.join(out_dir, "latest"), os.path.join(out_dir, "history")
+    customer_latest_attributes(spark, tables_dir).write.mode("overwrite").parquet(latest_path)
+    P.history_and_target(customer_month_table(spark, tables_dir), TARGET_MONTH,
+                         include_target=include_target).write.mode("overwrite").parquet(history_path)
+    latest, history = spark.read.parquet(latest_path), spark.read.parquet(history_path)
     return latest, history, FE.fit_encoders(latest)
 
 
 def build_training_table(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write the training rows as Parquet and the fitted encoders beside them."""
-    latest, history, enc = _encoders_and_history(spark, tables_dir, include_target=False)
+    latest, history, enc = _encoders_and_history(spark, tables_dir, False, out_dir)
     enc.save(os.path.join(out_dir, "encoders"))
     rows = FE.feature_rows(latest, history, enc)
     rows.write.mode("overwrite").parquet(os.path.join(out_dir, "training"))
@@ -73,7 +78,7 @@ def _customers_to_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_scoring_table(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write feature rows for customers to score that have panel history, coded with
     encoders fitted on all panel customers; history counts every month up to the target."""
-    latest, history, enc = _encoders_and_history(spark, tables_dir, include_target=True)
+    latest, history, enc = _encoders_and_history(spark, tables_dir, True, out_dir)
     enc.save(os.path.join(out_dir, "encoders"))
     ids = _customers_to_score(spark, tables_dir)
     rows = FE.feature_rows(latest.join(ids, ENTITY, "left_semi"), history, enc, targets=False)

@@ -16,6 +16,7 @@ from tessera.plans.panel_sql import (ITEMS_VALUES, N_HELD, PANEL_CTE, as_date, c
 from tessera.sources.panel import typed_panel
 from tessera.sources.panel_schema import (ATTRIBUTE_COLUMNS, CATEGORICAL_COLUMNS, PANEL_COLUMNS,
                                           PREVIOUS_MONTH, PRODUCT_COLUMNS, TARGET_MONTH)
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 ENTITY, PERIOD = P.ENTITY, P.PERIOD
@@ -321,17 +322,24 @@ SELECT l.ncodpers, l.last_fecha_dato, """ + ", ".join(
 
 # --- imputation ----------------------------------------------------------------------
 
+def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The per-customer roll-up is read by several branches (values, group means, overall
+    mean); a reliable checkpoint in the shared checkpoint folder computes it once."""
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
 def province_income_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing income filled with the province's mean over customers, else the overall mean."""
     la = customer_latest_attributes(spark, tables_dir).select(
         ENTITY, F.regexp_replace("nomprov", '"', "").alias("province"), "renta")
+    la = _materialized(spark, la)
     return P.group_mean_impute(la, "renta", "province", "renta_imputed") \
         .select(ENTITY, "province", "renta", "renta_imputed")
 
 
 def age_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing age filled with the unrounded mean age over customers."""
-    la = customer_latest_attributes(spark, tables_dir).select(ENTITY, "age")
+    la = _materialized(spark, customer_latest_attributes(spark, tables_dir).select(ENTITY, "age"))
     return P.global_mean_impute(la, "age", "age_imputed").select(ENTITY, "age", "age_imputed")
 
 
