@@ -128,3 +128,23 @@ def test_text_rules(spark):
     assert [r.i for r in rows] == [12, None, None, None, None]
     assert rows[2].c is None and rows[0].c == "12"
     assert rows[3].d is None and str(rows[4].d) == "2016-02-29"
+
+
+def test_svd_matches_numpy(spark):
+    from tessera.operators.linalg import svd
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=(40, 4))
+    df = spark.createDataFrame([(i, [float(x) for x in a[i]]) for i in range(40)], "key int, v array<double>")
+    sigma, v, u = svd(df, "key", "v", 4, 3)
+    assert np.allclose(sigma, np.linalg.svd(a, compute_uv=False)[:3], atol=1e-9)
+    um = np.array([r.u for r in u.orderBy("key").collect()])
+    assert np.allclose(um.T @ um, np.eye(3), atol=1e-9)
+    assert np.allclose(um * sigma @ v.T, a @ v @ v.T, atol=1e-9)
+
+
+def test_fill_constants_keeps_present_values(spark):
+    from tessera.operators.clean import fill_constants
+    # made-up rows: NULL, empty, padded NA and a present value
+    df = spark.createDataFrame([("1", None), (" NA", 3), ("", None), ("x", 5)], "a string, b int")
+    rows = fill_constants(df, {"a": "1", "b": 0}).collect()
+    assert [tuple(r) for r in rows] == [("1", 0), ("1", 3), ("1", 0), ("x", 5)]
