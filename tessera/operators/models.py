@@ -11,7 +11,6 @@ import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorIndexer
@@ -119,6 +118,6 @@ def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-__all__ = ["Pipeline", "PipelineModel", "assemble", "fit_vector_indexer", "forest", "boosted_trees", "mlp",
+__all__ = ["assemble", "fit_vector_indexer", "forest", "boosted_trees", "mlp",
            "class_probability", "majority_label", "holdout_errors", "parallel_map", "tree_nodes",
            "label_indexer", "decode_labels", "save"]

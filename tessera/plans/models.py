@@ -27,11 +27,10 @@ from tessera.operators import recommend as R
 from tessera.operators.sampling import split_label
 from tessera.plans import measures as MS
 from tessera.plans.panel import (FLAGS_AND_KEYS, customer_latest_attributes, customer_month_table, panel,
-                                 product_interactions, raw_panel)
+                                 product_interactions)
 from tessera.plans.recommend import popularity_prior, recommendation_lines
 from tessera.session import scratch_path
-from tessera.sources.panel_schema import (FEATURE_COLUMNS, HIST_COLUMNS, PRODUCT_COLUMNS, TARGET_COLUMNS,
-                                          TARGET_MONTH)
+from tessera.sources.panel_schema import FEATURE_COLUMNS, HIST_COLUMNS, PRODUCT_COLUMNS, TARGET_MONTH
 from tessera.sources.sinks import write_recommendation_file
 from tessera.sources.tables import read_table
 

@@ -5,14 +5,12 @@ import json
 import os
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions import arrays, text
 from tessera.operators import linalg
 from tessera.operators.models import decode_labels
 from tessera.operators.sql import sql_view
-from tessera.plans import feed, recommend, samples
+from tessera.plans import feed, recommend
 from tessera.sources import delimited, sinks
 from tessera.sources.panel_schema import PANEL_COLUMNS
 from tessera.sources.samples import parse_sample_lines, read_libsvm, write_sample_lines

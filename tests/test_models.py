@@ -1,13 +1,10 @@
 """Laws for the model jobs: their values are random, their shapes and bounds are not."""
 
-import json
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import feed, measures, models, panel, samples
+from tessera.plans import measures, models, panel, samples
 
 
 def test_multiclass_probabilities(spark, tables):
