@@ -126,8 +126,13 @@ def _label_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.get(F.col("targets"), i).cast("string").alias(f"_label{i}") for i in range(N_PRODUCTS)])
 
 
-def fit_product_forests(train: DataFrame, workers: int = 4, seed: int = 7) -> ProductForests:
-    """One forest per product on cached training rows; constant labels are not fitted."""
+def fit_product_forests(train: DataFrame, workers: int | None = None, seed: int = 7) -> ProductForests:
+    """One forest per product on cached training rows; constant labels are not fitted.
+
+    The fits are independent Spark jobs over the same cached rows, so up to one per
+    core of the session (at most one per product) run at once.
+    """
+    workers = workers or max(2, min(N_PRODUCTS, train.sparkSession.sparkContext.defaultParallelism))
     vectors = M.assemble(train, FEATURE_COLUMNS)
     indexer = M.fit_vector_indexer(vectors, PRODUCT_MAX_CATEGORIES)
     data = _label_columns(indexer.transform(vectors)).select("indexed", *[f"_label{i}" for i in range(N_PRODUCTS)])

@@ -17,6 +17,7 @@ from tessera.operators.reshape import melt, pivot_strings
 from tessera.sources.tables import read_table
 
 KEY = "Id"
+MAX_CROSSTAB_VALUES = 10_000  # one output column per token value; Spark's own pivot limit
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -183,7 +184,11 @@ def feature_value_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     own discovery job and the column set is explicit.
     """
     counts = feature_value_counts(spark, tables_dir)
-    values = [r[0] for r in counts.select("value").distinct().orderBy("value").collect()]
+    distinct = counts.select("value").distinct()
+    n_values = distinct.count()
+    if n_values > MAX_CROSSTAB_VALUES:
+        raise ValueError(f"{n_values} distinct tokens would make {n_values} columns; use feature_value_counts")
+    values = [r[0] for r in distinct.orderBy("value").collect()]
     return profile.crosstab(counts, "feature", "value", "n", values)
 
 
