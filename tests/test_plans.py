@@ -17,3 +17,18 @@ def test_no_python_udf(spark, tables, job):
 def test_scan_reads_only_needed_columns(spark, tables):
     plan = panel.snapshot_holdings(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "renta" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+ROW_LEVEL_JOBS = [panel.customer_history_target, panel.customer_latest_attributes, panel.newly_added_products,
+                  recommend.popularity_recommendations, tokens.part_presence_patterns, tally.tally_row_coordinates]
+
+
+@pytest.mark.parametrize("job", ROW_LEVEL_JOBS, ids=[j.__name__ for j in ROW_LEVEL_JOBS])
+def test_per_customer_and_per_part_work_uses_no_window(spark, tables, job):
+    """Top-k, roll-ups and patterns stay inside rows and grouped aggregates; a window
+    here would hold whole partitions of the table in one task."""
+    df = job(spark, tables)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    fact_windows = [line for line in plan.splitlines() if "Window [" in line and "popularity" not in line]
+    assert not fact_windows
