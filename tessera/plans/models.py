@@ -26,7 +26,7 @@ from tessera.operators import panel as P
 from tessera.operators import recommend as R
 from tessera.operators.sampling import split_label
 from tessera.plans import measures as MS
-from tessera.plans.panel import (FLAGS_AND_KEYS, customer_latest_attributes, customer_month_table, panel,
+from tessera.plans.panel import (FLAGS_AND_KEYS, customer_latest_attributes, customer_month_table, panel_at,
                                  product_interactions)
 from tessera.plans.recommend import popularity_prior, recommendation_lines
 from tessera.session import scratch_path
@@ -193,7 +193,7 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     zero scores replaced by the popularity prior; written as 'ncodpers,added_products'."""
     out = scratch_path(spark, "product_recommendations")
     p = positive_probabilities(spark.read.parquet(score_products(spark, tables_dir, out)))
-    owned = P.holdings_at(panel(spark, tables_dir, FLAGS_AND_KEYS), TARGET_MONTH)
+    owned = P.holdings_at(panel_at(spark, tables_dir, [TARGET_MONTH], FLAGS_AND_KEYS), TARGET_MONTH)
     owned = owned.select(ENTITY, F.array(*[F.col(c) for c in PRODUCT_COLUMNS]).alias("_owned"))
     prior = R.prior_row(popularity_prior(spark, tables_dir))
     rows = p.join(owned, ENTITY, "left").crossJoin(F.broadcast(prior))

@@ -31,6 +31,21 @@ def panel(spark: SparkSession, tables_dir: str, columns: list[str] | None = None
     return typed_panel(raw_panel(spark, tables_dir), columns)
 
 
+def panel_at(spark: SparkSession, tables_dir: str, periods: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Typed panel rows of the given snapshot dates only.
+
+    A typed date equal to a period implies that the raw text contains it, so the raw
+    ``contains`` test is a safe pre-filter, and unlike the typed comparison it is pushed
+    to the Parquet scan, which can then skip row groups of other months.
+    """
+    raw = raw_panel(spark, tables_dir)
+    cond = None
+    for p in periods:
+        c = F.col(PERIOD).contains(p)
+        cond = c if cond is None else cond | c
+    return typed_panel(raw.where(cond), columns)
+
+
 def customer_month_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.customer_months(panel(spark, tables_dir, FLAGS_AND_KEYS))
 
@@ -273,7 +288,7 @@ FROM cm_long JOIN items USING (product) GROUP BY ALL
 
 def snapshot_holdings(spark: SparkSession, tables_dir: str, period: str = TARGET_MONTH) -> DataFrame:
     """Products each customer holds in the last snapshot month."""
-    h = P.holdings_at(panel(spark, tables_dir, FLAGS_AND_KEYS), period)
+    h = P.holdings_at(panel_at(spark, tables_dir, [period], FLAGS_AND_KEYS), period)
     return P.explode_items(h, [ENTITY], value="_h").where(F.col("_h") == 1).drop("_h")
 
 
@@ -284,7 +299,8 @@ WHERE fecha_dato = DATE '{TARGET_MONTH}' AND held = 1
 
 
 def newly_added_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.newly_added(panel(spark, tables_dir, FLAGS_AND_KEYS), TARGET_MONTH, PREVIOUS_MONTH)
+    return P.newly_added(panel_at(spark, tables_dir, [TARGET_MONTH, PREVIOUS_MONTH], FLAGS_AND_KEYS),
+                         TARGET_MONTH, PREVIOUS_MONTH)
 
 
 NEWLY_ADDED_PRODUCTS_SQL = PANEL_CTE + _CM_LONG + f"""
