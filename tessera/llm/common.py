@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
@@ -33,3 +33,12 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is in the written, distinct id table ``ids``."""
     few = ids.count() <= BROADCAST_IDS
     return df.join(F.broadcast(ids) if few else ids, column, "left_semi")
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z lower-cased, for comparisons only.
+
+    Spark's ``lower`` also changes letters outside ASCII. Those get a private-use mark
+    first, so that they still differ from their small forms afterwards.
+    """
+    return F.lower(F.regexp_replace(text, r"([\p{IsUppercase}\p{Lt}&&[^\x00-\x7F]])", "$1"))
