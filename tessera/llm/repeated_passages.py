@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import hashing
@@ -65,19 +65,22 @@ def _contexts(reach: int):
             for first, end, data, starts in hashing.text_blocks(batch.column("text")):
                 words, at = hashing.word_hashes(data, starts)
                 short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                rows, spots, leads, before, after = [], [], [], [], []
                 for k in range(end - first):
-                    spots = np.array(sorted(wanted[first + k]), np.int64)
+                    own = np.array(sorted(wanted[first + k]), np.int64)
                     text = np.concatenate([np.zeros(reach, np.uint32), short[at[k]: at[k + 1]], np.zeros(reach, np.uint32)])
                     around = np.lib.stride_tricks.sliding_window_view(text, reach)
-                    leads = hashing.shingle_hashes(words[at[k]: at[k + 1]], LEAD)[spots]
-                    before = np.ascontiguousarray(around[spots][:, ::-1])
-                    after = np.ascontiguousarray(around[spots + reach + LEAD])
-                    yield pa.record_batch(
-                        [pa.array([batch.column("doc_id")[first + k].as_py()] * len(spots), batch.column("doc_id").type),
-                         pa.array([batch.column("row")[first + k].as_py()] * len(spots), pa.int64()),
-                         pa.array(spots.astype(np.int32)), pa.array(leads.view(np.int64)),
-                         pa.array([x.tobytes() for x in before], pa.binary()), pa.array([x.tobytes() for x in after], pa.binary())],
-                        ["doc_id", "row", "spot", "key", "before", "after"])
+                    rows.append(np.full(len(own), first + k))
+                    spots.append(own)
+                    leads.append(hashing.shingle_hashes(words[at[k]: at[k + 1]], LEAD)[own])
+                    before.append(around[own][:, ::-1])
+                    after.append(around[own + reach + LEAD])
+                rows = pa.array(np.concatenate(rows))
+                yield pa.record_batch(
+                    [batch.column("doc_id").take(rows), batch.column("row").take(rows),
+                     pa.array(np.concatenate(spots).astype(np.int32)), pa.array(np.concatenate(leads).view(np.int64)),
+                     *(pa.array([x.tobytes() for x in np.concatenate(part)], pa.binary()) for part in (before, after))],
+                    ["doc_id", "row", "spot", "key", "before", "after"])
     return find
 
 
@@ -180,15 +183,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         for part in (matches, border):
             part = part.where("not edge").select("doc_id", "row", "start", "end", "like_doc")
             found = part if found is None else found.unionByName(part)
-    joined = """aggregate(array_sort(spans), cast(array() as array<struct<start:int,end:int,like_doc:KIND>>), (s, x) ->
-        if(size(s) > 0 and element_at(s, -1).end >= x.start,
-           concat(slice(s, 1, size(s) - 1), array(named_struct('start', element_at(s, -1).start,
-               'end', greatest(element_at(s, -1).end, x.end), 'like_doc', least(element_at(s, -1).like_doc, x.like_doc)))),
-           concat(s, array(x))))""".replace("KIND", kind)
     spans = found.groupBy("doc_id", "row", "start", "end").agg(F.min("like_doc").alias("like_doc"))
-    return (spans.groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "end", "like_doc")).alias("spans"))
-            .select("doc_id", F.explode(F.expr(joined)).alias("span"))
-            .select("doc_id", "span.start", "span.end", (F.col("span.end") - F.col("span.start")).alias("n_words"), "span.like_doc"))
+    in_order = Window.partitionBy("doc_id", "row").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+            .withColumn("passage", F.sum("opens").over(in_order))
+            .groupBy("doc_id", "row", "passage").agg(
+                F.min("start").alias("start"), F.max("end").alias("end"), F.min("like_doc").alias("like_doc"))
+            .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "like_doc"))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
