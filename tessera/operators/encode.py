@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from tessera.functions import text
 from tessera.operators.ordering import row_index
 
-# Dictionaries up to this many entries are turned into one map and shipped to every
-# task with a one-row broadcast; larger ones are applied with a shuffle join on cells.
-MAX_MAP_ENTRIES = 1_000_000
-
 
 def frequency_codes(counts: DataFrame, value: str = "value", n: str = "n", code: str = "code") -> DataFrame:
     """Code 0 for the most frequent value, then 1, 2, ...; equal counts in ascending value order."""
@@ -33,28 +29,22 @@ def frequency_codes_by_group(counts: DataFrame, group: str, value: str = "value"
 
 
 def lookup_codes(df: DataFrame, key: str, cols: Sequence[str], dictionary: DataFrame,
-                 value_of, out: str, value: str = "value", code: str = "code",
-                 max_map_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
+                 value_of, out: str, value: str = "value", code: str = "code", absent: str = "") -> DataFrame:
     """Replace each of ``cols`` by its dictionary code, as one array column ``out`` (double).
 
-    ``value_of(column)`` gives the SQL text of a cell's dictionary key. When the dictionary's
-    entry count is at most ``max_map_entries`` it becomes a single map value joined to
-    every row through a one-row broadcast, and the lookup is a narrow projection. Past
-    that bound the cells are melted, joined to the dictionary and regrouped by key.
+    ``value_of(column)`` gives the SQL text of a cell's dictionary key. Only present cells are
+    joined to the dictionary; all others take the code of ``absent``. One marker for each row
+    keeps rows without any present cell.
     """
-    n_entries = dictionary.count()
-    if n_entries <= max_map_entries:
-        mapping = dictionary.agg(
-            F.map_from_entries(F.collect_list(F.struct(F.col(value), F.col(code).cast("double"))))
-            .alias("_codes"))
-        looked = F.expr("array(" + ", ".join(f"element_at(_codes, {value_of(c)})" for c in cols) + ")")
-        return df.crossJoin(F.broadcast(mapping)).select(F.col(key), looked.alias(out))
-    cells = df.select(F.col(key), F.posexplode(F.expr("array(" + ", ".join(value_of(c) for c in cols) + ")"))
-                      .alias("_pos", value))
-    joined = cells.join(dictionary.select(value, F.col(code).cast("double").alias(code)), value, "left")
-    return (joined.groupBy(key)
-            .agg(F.array_sort(F.collect_list(F.struct("_pos", code))).alias("_pairs"))
-            .select(F.col(key), F.transform("_pairs", lambda p: p[code]).alias(out)))
+    cells = ", ".join(f"struct({k} AS _pos, {value_of(c)} AS {text.ref(value)})" for k, c in enumerate(cols))
+    present = df.select(F.col(key), F.inline(F.expr(f"filter(array({cells}), x -> x.{text.ref(value)} != {text.lit(absent)})")))
+    codes = dictionary.select(value, F.col(code).cast("double").alias("_code"))
+    marker = df.select(key, F.lit(-1).alias("_pos"), F.lit(None).cast("double").alias("_code"))
+    found = (present.join(codes, value).select(key, "_pos", "_code").unionByName(marker)
+             .groupBy(key).agg(F.map_from_entries(F.collect_set(F.struct("_pos", "_code"))).alias("_codes")))
+    other = codes.where(F.col(value) == absent).agg(F.max("_code").alias("_other"))
+    slots = F.transform(F.sequence(F.lit(0), F.lit(len(cols) - 1)), lambda k: F.coalesce(F.element_at("_codes", k), "_other"))
+    return found.crossJoin(F.broadcast(other)).select(F.col(key), slots.alias(out))
 
 
 def sql_coalesce_absent(c: str, absent: str = "") -> str:

@@ -24,6 +24,7 @@ from tessera.operators import models as M
 from tessera.operators import multivariate
 from tessera.operators import panel as P
 from tessera.operators import recommend as R
+from tessera.operators.ordering import row_index
 from tessera.operators.sampling import split_label
 from tessera.plans import measures as MS
 from tessera.plans.panel import (FLAGS_AND_KEYS, customer_latest_attributes, customer_month_table, panel_at,
@@ -278,14 +279,13 @@ def panel_als_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alternating least squares on customer x product month counts (zeros included),
     then the predicted rating of every customer and product seen in training."""
     ratings = product_interactions(spark, tables_dir)
-    bounds = ratings.agg(F.min(ENTITY), F.max(ENTITY)).first()
-    if bounds[0] is not None and (bounds[0] < -(2 ** 31) or bounds[1] >= 2 ** 31):
-        raise ValueError("customer ids must fit in 32 bits for ALS")
-    data = ratings.select(F.col(ENTITY).cast("int").alias("user"), F.col("product_index").alias("item"),
-                          F.col("n_months").cast("float").alias("rating"))
+    numbers = row_index(ratings.select(ENTITY).distinct(), [ENTITY], "user")  # ALS takes 32-bit ids only
+    data = ratings.join(numbers, ENTITY).select(
+        ENTITY, F.col("user").cast("int").alias("user"), F.col("product_index").alias("item"),
+        F.col("n_months").cast("float").alias("rating"))
     model = ALS(userCol="user", itemCol="item", ratingCol="rating", maxIter=5, regParam=0.01,
                 coldStartStrategy="drop", seed=42).fit(data)
-    return model.transform(data).select(F.col("user").cast("bigint").alias(ENTITY),
+    return model.transform(data).select(F.col(ENTITY).cast("bigint").alias(ENTITY),
                                         F.col("item").cast("int").alias("product_index"),
                                         F.col("prediction").cast("double").alias("score"))
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 def parse_sample_lines(lines: DataFrame, group: str = "sample_set") -> DataFrame:
     """label (double), 0-based ascending indices, values, and the vector size of the line's group.
 
-    The size of a group is its largest index. It comes from a group-by with one row per
-    group joined back to the lines, rather than a window that would hold a whole group
-    in one task.
+    The size of a group is its largest index. The sizes, one row for each of the few
+    groups, are broadcast, so the lines of a large group are never moved to one task.
     """
     tokens = F.split(F.trim(F.col("line")), " +")
     entries = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda t: F.split(t, ":"))
@@ -22,7 +21,7 @@ def parse_sample_lines(lines: DataFrame, group: str = "sample_set") -> DataFrame
         F.transform(entries, lambda e: F.get(e, 1).cast("double")).alias("values"))
     sizes = parsed.groupBy(group).agg(
         F.max(F.array_max("indices") + 1).cast("int").alias("size"))
-    return parsed.join(sizes, group).select("line_no", group, "label", "size", "indices", "values")
+    return parsed.join(F.broadcast(sizes), group).select("line_no", group, "label", "size", "indices", "values")
 
 
 def dense_features(indices: Column, values: Column, size: Column) -> Column:
