@@ -77,6 +77,30 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix((sums[last + 1] - sums[first]) * down[first]), np.searchsorted(first, starts)
 
 
+def line_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and length in characters of every line in order, and where each text's lines begin.
+
+    White space at both ends of a line is left out. Lines end at a line feed or with their
+    text; an empty text is one empty line. The hash of a line without other characters is 0.
+    """
+    n = len(data)
+    up, down = _POWERS if n <= BLOCK_BYTES else (_powers(_BASE, n), _powers(_UNBASE, n))
+    feeds = np.flatnonzero(data == 10)
+    begins = np.sort(np.concatenate([starts[:-1], feeds + 1]), kind="stable")
+    ends = np.sort(np.concatenate([starts[1:], feeds]), kind="stable")
+    texts = np.arange(len(starts) - 1) + np.searchsorted(feeds, starts[:-1])
+    filled = np.flatnonzero(~_GAP[data])
+    left, right = np.searchsorted(filled, begins), np.searchsorted(filled, ends)
+    some = left < right
+    first, last = filled[left[some]], filled[right[some] - 1] + 1
+    sums, chars = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.int64)
+    np.cumsum(_BYTE[data] * up[:n], out=sums[1:])
+    np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
+    hashes, length = np.zeros(len(begins), np.uint64), np.zeros(len(begins), np.int64)
+    hashes[some], length[some] = mix((sums[last] - sums[first]) * down[first]), chars[last] - chars[first]
+    return hashes, length, np.append(texts, len(begins))
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of ``size`` words from each position on; the last ``size - 1`` have none."""
     n = len(words) - size + 1

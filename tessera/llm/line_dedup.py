@@ -13,25 +13,49 @@ never removed. Every row counts as one document.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from collections.abc import Iterator
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_table, written
+from tessera.llm.hashing import line_hashes, text_blocks
 from tessera.session import scratch_path
 
 
-def _line_key(line: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(line, digest_size=8).digest(), "big", signed=True)
-
-
-def _line_keys(text: str | None, min_chars: int) -> list[int | None]:
-    """A hash for every line of a text, null for lines too short to be removed."""
-    lines = (line.strip() for line in (text or "").encode().lower().split(b"\n"))
-    return [_line_key(line) if line and len(line.decode()) >= min_chars else None for line in lines]
+def _document_lines(batch: pa.RecordBatch, min_chars: int) -> Iterator[pa.RecordBatch]:
+    """``_row`` and ``line`` for every distinct line hash of every text of a batch."""
+    rows = batch.column("_row").to_numpy()
+    for first, end, data, starts in text_blocks(batch.column("text")):
+        hashes, chars, begins = line_hashes(data, starts)
+        text = np.repeat(np.arange(first, end), np.diff(begins))
+        long = chars >= max(min_chars, 1)
+        hashes, text = hashes[long], text[long]
+        order = np.lexsort((hashes, text))
+        hashes, text = hashes[order], text[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+        yield pa.record_batch([rows[text[new]], hashes[new].view(np.int64)], ["_row", "line"])
+
+
+def _without_lines(texts: pa.Array, drops: list[list[int]], min_chars: int) -> tuple[list[str], list[int]]:
+    """Each text without the lines whose hashes stand in its entry of ``drops``, and how many went."""
+    kept, gone = [], []
+    for first, end, data, starts in text_blocks(texts):
+        hashes, chars, begins = line_hashes(data, starts)
+        hashes = hashes.view(np.int64)
+        for number in range(first, end):
+            at = slice(begins[number - first], begins[number - first + 1])
+            stays = (chars[at] < max(min_chars, 1)) | ~np.isin(hashes[at], drops[number])
+            lines = texts[number].as_py().split("\n")
+            kept.append("\n".join(compress(lines, stays.tolist())))
+            gone.append(len(lines) - int(stays.sum()))
+    return kept, gone
 
 
 class LineRuns:
@@ -95,15 +119,12 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     columns = docs.columns
     row = F.xxhash64("doc_id", "text")
 
-    def keys(column):
-        for batch in column:
-            found = [[k for k in dict.fromkeys(_line_keys(t, min_chars)) if k is not None]
-                     for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("_row"), pa.array(found, pa.list_(pa.int64()))], ["_row", "lines"])
+    def keys(batches_of_texts):
+        for batch in batches_of_texts:
+            yield from _document_lines(batch, min_chars)
 
-    lines = written(
-        docs.select(row.alias("_row"), "text").mapInArrow(keys, "_row bigint, lines array<bigint>")
-        .select("_row", F.explode("lines").alias("line")).withColumn("_batch", F.pmod("_row", F.lit(batches))), "lines")
+    lines = written(docs.select(row.alias("_row"), "text").mapInArrow(keys, "_row bigint, line bigint")
+                    .withColumn("_batch", F.pmod("_row", F.lit(batches))), "lines")
     runs = LineRuns(spark, min_docs)
     for number in range(batches):
         runs.add(lines.where(F.col("_batch") == number).select("line"))
@@ -111,17 +132,15 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
 
     def filtered(frames):
         for batch in frames:
-            texts, total, gone = [], [], []
-            for text, drop in zip(batch.column("text").to_pylist(), batch.column("_drop").to_pylist()):
-                parts, drop = (text or "").split("\n"), set(drop or ())
-                kept = parts if not drop else [
-                    part for part, key in zip(parts, _line_keys(text, min_chars)) if key not in drop]
-                texts.append("\n".join(kept))
-                total.append(len(parts))
-                gone.append(len(parts) - len(kept))
-            yield pa.record_batch(
-                [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
-                + [pa.array(total, pa.int64()), pa.array(gone, pa.int64())], [*columns, "n_lines", "n_dropped"])
+            text, drop = pc.fill_null(batch.column("text"), ""), batch.column("_drop")
+            total = pc.add(pc.count_substring(text, "\n"), 1).cast(pa.int64())
+            hit = drop.is_valid()
+            kept, lost = _without_lines(text.filter(hit), drop.filter(hit).to_pylist(), min_chars)
+            gone = np.zeros(len(text), np.int64)
+            gone[hit.to_numpy(zero_copy_only=False)] = lost
+            text = pc.replace_with_mask(text, hit, pa.array(kept, text.type))
+            yield pa.record_batch([text if c == "text" else batch.column(c) for c in columns]
+                                  + [total, pa.array(gone)], [*columns, "n_lines", "n_dropped"])
 
     kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", n_lines bigint, n_dropped bigint"
     return docs.withColumn("_row", row).join(drops, "_row", "left").drop("_row").mapInArrow(filtered, kind)
