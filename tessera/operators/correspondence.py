@@ -222,18 +222,22 @@ def row_coordinates(rows: DataFrame, key: str, width: int, model: CAFit, axes: S
     return wm.select(F.col(key), F.inline(F.array(*structs)))
 
 
-def profile_distances(rows: DataFrame, key: str, width: int, col: str = COUNTS,
-                      max_rows: int = 20_000) -> DataFrame:
+def profile_deviation(rows: DataFrame, key: str, width: int, col: str = COUNTS) -> DataFrame:
+    """Per kept row: its mass, the chi-square distance of its profile from the average
+    profile, and its share of the total inertia (mass times squared distance)."""
+    share = F.col("_c") / F.col("_n")
+    cells = kept_cells(rows, key, width, col).withColumn("_d", F.pow(F.col("n") / F.col("_rtot") - share, 2) / share)
+    out = cells.groupBy(key).agg(F.first(F.col("_rtot") / F.col("_n")).alias("mass"), F.sum("_d").alias("_d2"))
+    return out.select(key, "mass", F.sqrt("_d2").alias("distance"), (F.col("mass") * F.col("_d2")).alias("inertia"))
+
+
+def profile_distances(rows: DataFrame, key: str, width: int, col: str = COUNTS) -> DataFrame:
     """Chi-square distance between the profiles of every ordered pair of kept rows.
 
-    The result has one row per pair, so the number of kept rows is checked against
-    ``max_rows`` before the pairs are formed; the right side of the pairing is then a
-    broadcast of a table of known, bounded size.
+    The result has one row per pair: aggregate the rows first, or use ``profile_deviation``,
+    which has one row per row.
     """
     wm = with_margins(rows, key, width, col)
-    n_kept = wm.count()
-    if n_kept > max_rows:
-        raise ValueError(f"{n_kept} rows would give {n_kept ** 2} distance pairs; aggregate rows first")
     n = F.col("_n").cast("double")
     scaled = []
     for j in range(width):
@@ -243,4 +247,4 @@ def profile_distances(rows: DataFrame, key: str, width: int, col: str = COUNTS,
     a = prof.select(F.col(key).alias("_a"), F.col("_x").alias("_xa"))
     b = prof.select(F.col(key).alias("_b"), F.col("_x").alias("_xb"))
     d2 = F.aggregate(F.zip_with("_xa", "_xb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
-    return a.crossJoin(F.broadcast(b)).select(F.col("_a"), F.col("_b"), F.sqrt(d2).alias("distance"))
+    return a.crossJoin(b).select(F.col("_a"), F.col("_b"), F.sqrt(d2).alias("distance"))

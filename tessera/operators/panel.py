@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
 from tessera.sources.panel_schema import (ATTRIBUTE_COLUMNS, HIST_COLUMNS, PRODUCT_COLUMNS,
                                           TARGET_COLUMNS)
 
 ENTITY = "ncodpers"
 PERIOD = "fecha_dato"
+#: Group tables of up to this many rows (a key and a number each) are broadcast.
+BROADCAST_GROUPS = 100_000
 
 
 def held(flag: str) -> Column:
@@ -100,6 +103,45 @@ def history_and_target(cm: DataFrame, target: str, items: Sequence[str] = PRODUC
     return cm.groupBy(ENTITY).agg(*aggs)
 
 
+def snapshot_moves(cm: DataFrame, items: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
+    """Per date after the first and item: how customers moved since the date before.
+
+    ``n_kept``, ``n_added``, ``n_dropped`` and ``n_without`` count customers present at both
+    dates; ``n_left`` counts holders without a row at the later one. A customer's holdings
+    travel as one bit mask, and the counts are combined before the shuffle.
+    """
+    mask = sum((F.shiftleft(F.col(c).cast("bigint"), i) for i, c in enumerate(items)), F.lit(0))
+    months = cm.where(F.col(PERIOD).isNotNull() & F.col(ENTITY).isNotNull()).select(ENTITY, PERIOD, mask.alias("now"))
+    dates = months.select(PERIOD).distinct()  # one row per snapshot
+    order = Window.orderBy(PERIOD)
+    steps = dates.select(PERIOD, F.lead(PERIOD).over(order).alias("_next"), F.lag(PERIOD).over(order).alias("_last"))
+    placed = months.join(F.broadcast(steps), PERIOD)
+    later = placed.where("_last IS NOT NULL").select(ENTITY, PERIOD, "now", F.lit(None).cast("bigint").alias("before"))
+    earlier = placed.where("_next IS NOT NULL").select(
+        ENTITY, F.col("_next").alias(PERIOD), F.lit(None).cast("bigint").alias("now"), F.col("now").alias("before"))
+    moves = later.unionByName(earlier).groupBy(ENTITY, PERIOD).agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    tests = {"n_kept": "before & {b} != 0 AND now & {b} != 0", "n_added": "before & {b} = 0 AND now & {b} != 0",
+             "n_dropped": "before & {b} != 0 AND now & {b} = 0", "n_without": "before & {b} = 0 AND now & {b} = 0",
+             "n_left": "before & {b} != 0 AND now IS NULL"}
+    counts = moves.groupBy(PERIOD).agg(*[F.expr(f"count_if({test.format(b=f'{1 << i}L')}) AS {name}_{i}")
+                                         for i in range(len(items)) for name, test in tests.items()])
+    rows = [F.struct(F.lit(c).alias("product"), F.lit(i).alias("product_index"),
+                     *[F.col(f"{name}_{i}").alias(name) for name in tests]) for i, c in enumerate(items)]
+    return counts.select(PERIOD, F.inline(F.array(*rows)))
+
+
+def join_group_values(df: DataFrame, groups: DataFrame, by: str) -> DataFrame:
+    """Add the columns of ``groups`` (one row per value of ``by``, NULL included) to ``df``.
+
+    Up to ``BROADCAST_GROUPS`` groups are broadcast, so a group with a large share of the
+    rows stays where it is. More groups than that are joined by a shuffle, whose large
+    partitions adaptive execution splits.
+    """
+    groups = groups.withColumnRenamed(by, "_group")
+    few = groups.count() <= BROADCAST_GROUPS
+    return df.join(F.broadcast(groups) if few else groups, F.col(by).eqNullSafe(F.col("_group")), "left").drop("_group")
+
+
 def newly_added(panel: DataFrame, target: str, previous: str,
                 items: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
     """(customer, product, index) held at ``target`` and not at ``previous``, in one roll-up."""
@@ -148,10 +190,11 @@ def group_mean_impute(df: DataFrame, col: str, by: str, flag: str) -> DataFrame:
     of groups; the overall mean is derived from them, so the input is aggregated once
     and both uses of the group table share one shuffle.
     """
-    groups = df.groupBy(by).agg(F.sum(col).alias("_gsum"), F.count(col).alias("_gn"))
+    checkpoint_root(df.sparkSession)
+    groups = df.groupBy(by).agg(F.sum(col).alias("_gsum"), F.count(col).alias("_gn")).checkpoint()
     overall = groups.agg((F.sum("_gsum") / F.sum("_gn")).alias("_omean"))
     means = groups.select(by, (F.col("_gsum") / F.col("_gn")).alias("_gmean"))
-    joined = df.join(means, df[by].eqNullSafe(means[by]), "left").drop(means[by]).crossJoin(F.broadcast(overall))
+    joined = join_group_values(df, means, by).crossJoin(F.broadcast(overall))
     filled = F.coalesce(F.col(col), F.col("_gmean"), F.col("_omean"))
     return joined.withColumn(flag, F.col(col).isNull()).withColumn(col, filled).drop("_gmean", "_omean")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.operators import panel as P
+from tessera.operators.ordering import row_index
 from tessera.operators.reshape import melt
 from tessera.plans.panel_sql import (ITEMS_VALUES, N_HELD, PANEL_CTE, as_date, clean, typed)
 from tessera.sources.panel import typed_panel
@@ -311,6 +312,48 @@ WHERE t.fecha_dato = DATE '{TARGET_MONTH}' AND t.held = 1 AND coalesce(p.held, 0
 """
 
 
+def customer_product_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and product, how many customers kept, added, dropped or stayed without it."""
+    return P.snapshot_moves(customer_month_table(spark, tables_dir)).drop("product_index", "n_left")
+
+
+_SNAPSHOTS = PANEL_CTE + _CM_LONG + """,
+dates AS (SELECT DISTINCT fecha_dato FROM cm WHERE fecha_dato IS NOT NULL AND ncodpers IS NOT NULL),
+steps AS (SELECT fecha_dato, lag(fecha_dato) OVER (ORDER BY fecha_dato) AS earlier FROM dates)
+"""
+
+CUSTOMER_PRODUCT_TRANSITIONS_SQL = _SNAPSHOTS + """
+SELECT s.fecha_dato, i.product,
+       count(*) FILTER (b.held = 1 AND n.held = 1) AS n_kept, count(*) FILTER (b.held = 0 AND n.held = 1) AS n_added,
+       count(*) FILTER (b.held = 1 AND n.held = 0) AS n_dropped, count(*) FILTER (b.held = 0 AND n.held = 0) AS n_without
+FROM steps s CROSS JOIN items i
+LEFT JOIN cm_long n ON n.fecha_dato = s.fecha_dato AND n.product = i.product
+LEFT JOIN cm_long b ON b.fecha_dato = s.earlier AND b.product = n.product AND b.ncodpers = n.ncodpers
+WHERE s.earlier IS NOT NULL GROUP BY ALL
+"""
+
+
+def panel_monthly_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and product, how many holders dropped it since the snapshot before, and
+    how many of them have left the panel. A customer who left holds nothing."""
+    moves = P.snapshot_moves(customer_month_table(spark, tables_dir))
+    return moves.select(PERIOD, "product", "product_index", F.expr("n_kept + n_dropped + n_left AS n_held"),
+                        F.expr("n_dropped + n_left AS n_dropped"), "n_left",
+                        F.expr("try_divide(n_dropped + n_left, n_kept + n_dropped + n_left) AS churn_rate"))
+
+
+PANEL_MONTHLY_CHURN_SQL = _SNAPSHOTS + """,
+moves AS (SELECT s.fecha_dato, i.product, i.product_index, count(b.ncodpers) AS n_held,
+                 count(b.ncodpers) FILTER (coalesce(n.held, 0) = 0) AS n_dropped,
+                 count(b.ncodpers) FILTER (n.held IS NULL) AS n_left
+          FROM steps s CROSS JOIN items i
+          LEFT JOIN cm_long b ON b.fecha_dato = s.earlier AND b.product = i.product AND b.held = 1
+          LEFT JOIN cm_long n ON n.fecha_dato = s.fecha_dato AND n.product = b.product AND n.ncodpers = b.ncodpers
+          WHERE s.earlier IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN n_held > 0 THEN n_dropped / n_held END AS churn_rate FROM moves
+"""
+
+
 def customer_history_target(spark: SparkSession, tables_dir: str, target: str = TARGET_MONTH) -> DataFrame:
     return P.history_and_target(customer_month_table(spark, tables_dir), target)
 
@@ -377,8 +420,10 @@ def panel_category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     la = customer_latest_attributes(spark, tables_dir)
     cells = melt(la, [], CATEGORICAL_COLUMNS, feature="column_name", pos=None, keep_missing=False)
     counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    placed = row_index(counts, ["column_name", F.col("n").desc(), "value"], "_place")
+    first = placed.groupBy("column_name").agg(F.min("_place").alias("_first"))  # one row per attribute
+    return placed.join(F.broadcast(first), "column_name").select(
+        "column_name", "value", "n", (F.col("_place") - F.col("_first")).cast("int").alias("code"))
 
 
 PANEL_CATEGORY_CODES_SQL = "WITH la AS (" + CUSTOMER_LATEST_ATTRIBUTES_SQL + """),

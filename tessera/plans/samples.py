@@ -50,10 +50,9 @@ def sample_vector_index(spark: SparkSession, tables_dir: str, sample_set: str =
     zeros = slots.join(present, "slot", "left").where(
         F.coalesce(F.col("_present"), F.lit(0)) < F.col("_lines")).select("slot", F.lit(0.0).alias("value"))
     values = entries.unionByName(zeros).distinct()
-    n_values = F.count(F.lit(1)).over(Window.partitionBy("slot"))
+    few = values.groupBy("slot").count().where(F.col("count") <= max_categories).select("slot")
     order = Window.partitionBy("slot").orderBy((F.col("value") != 0).asc(), F.col("value").asc())
-    coded = values.withColumn("_n", n_values).where(F.col("_n") <= max_categories)
-    return coded.select("slot", "value", (F.row_number().over(order) - 1).cast("int").alias("code"))
+    return values.join(few, "slot", "left_semi").select("slot", "value", (F.row_number().over(order) - 1).cast("int").alias("code"))
 
 
 SAMPLE_VECTOR_INDEX_SQL = "WITH parsed AS (" + SAMPLE_LINES_PARSE_SQL + """),

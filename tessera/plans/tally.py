@@ -183,10 +183,23 @@ FROM prof a JOIN prof b USING (col) GROUP BY ALL
 """
 
 
+def tally_label_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each label's profile lies from the average one, and its share of the inertia."""
+    return ca.profile_deviation(_label_rows(spark, tables_dir), LABEL, WIDTH)
+
+
+TALLY_LABEL_DEVIATION_SQL = _LABEL_CTE + """,
+d AS (SELECT row_label, max(rtot / tot) AS mass, sum((n / rtot - ctot / tot) ^ 2 / (ctot / tot)) AS d2
+      FROM kc GROUP BY row_label)
+SELECT row_label, mass, sqrt(d2) AS distance, mass * d2 AS inertia FROM d
+"""
+
+
 def tally_correspondence_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correspondence analysis of the counts summed by label, end to end.
 
-    Writes the margins, singular values, label coordinates and label distances as
+    Writes the margins, singular values, label coordinates and the labels' distances from
+    the average profile as
     Parquet under ``out_dir`` (a new folder under the checkpoint root by default) and
     returns the coordinates read back from their files.
     """
@@ -204,7 +217,6 @@ def tally_correspondence_analysis(spark: SparkSession, tables_dir: str, out_dir:
     ca.singular_values(spark, model).write.mode("overwrite").parquet(os.path.join(out_dir, "singular_values"))
     ca.row_coordinates(labels, LABEL, WIDTH, model).select(LABEL, "axis", "mass", "coordinate", "inertia") \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "coordinates"))
-    ca.profile_distances(labels, LABEL, WIDTH).select(
-        F.col("_a").alias("label_a"), F.col("_b").alias("label_b"), "distance") \
+    ca.profile_deviation(labels, LABEL, WIDTH) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "distances"))
     return spark.read.parquet(os.path.join(out_dir, "coordinates"))

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.sources.panel import typed_column
-from tessera.sources.panel_schema import PANEL_COLUMNS
+from tessera.sources.panel_schema import PANEL_COLUMNS, PRODUCT_COLUMNS
 
 FEED_SCHEMA = "feed_file string, line_no bigint, line string"
 KEYS = ["feed_file", "line_no"]
 N_FIELDS = len(PANEL_COLUMNS)
 SPLIT_AT = PANEL_COLUMNS.index("nomprov")  # 0-based field that a quoted comma splits in two
+ATTRIBUTES = PANEL_COLUMNS[PANEL_COLUMNS.index("ind_empleado"):PANEL_COLUMNS.index("segmento") + 1]
 TYPED_COLUMNS = KEYS + PANEL_COLUMNS
 REJECT_COLUMNS = KEYS + ["n_fields", "line"]
 
@@ -66,15 +67,40 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, table_dir: str, quaranti
     """Append the typed rows of files not loaded before to a table partitioned by
     snapshot date, and their rejected lines to the quarantine.
 
-    A file already present in the table is skipped as a whole, so rerunning the ingest
-    over the same extract adds no rows. The check reads only the table's file column.
+    Table and quarantine are each checked for the files that they hold already, so rerunning
+    the ingest over the same extract adds no rows, also when no line was accepted or when the
+    last run stopped between the two writes. The check reads only the file columns.
     """
-    if _exists(spark, table_dir):
-        loaded = spark.read.parquet(table_dir).select("feed_file").distinct()
-        lines = lines.join(loaded, "feed_file", "left_anti")
     classified = classify_lines(lines)
-    typed_rows(classified).write.mode("append").partitionBy("fecha_dato").parquet(table_dir)
-    rejected_rows(classified).write.mode("append").parquet(quarantine_dir)
+    typed_rows(_new_files(spark, classified, table_dir)) \
+        .write.mode("append").partitionBy("fecha_dato").parquet(table_dir)
+    rejected_rows(_new_files(spark, classified, quarantine_dir)).write.mode("append").parquet(quarantine_dir)
+
+
+def _new_files(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` of the feed files that the Parquet files under ``path`` do not hold yet."""
+    if not _exists(spark, path):
+        return rows
+    loaded = spark.read.schema("feed_file string").parquet(path).select("feed_file").distinct()
+    return rows.join(loaded, "feed_file", "left_anti")
+
+
+def csv_rows(lines: DataFrame) -> DataFrame:
+    """Lines read as quoted CSV: customer key, 22 attributes and 24 product flags.
+
+    Commas inside double quotes are text, and a doubled quote stands for one. Blank lines,
+    header lines, lines with another number of fields, and lines without a real date or
+    customer number are left out. Missing attributes are NULL, missing flags 0.
+    """
+    schema = ", ".join(f"{c} string" for c in PANEL_COLUMNS) + ", _bad string"
+    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"}
+    fields = lines.where("trim(line) <> ''").select(*KEYS, F.from_csv("line", schema, options).alias("_f"))
+    rows = fields.select(*KEYS, "_f.*").where("_bad IS NULL")
+    return rows.select(
+        *KEYS, typed_column("fecha_dato"), typed_column("ncodpers"),
+        F.array(*[text.clean_text(c) for c in ATTRIBUTES]).alias("attributes"),
+        F.array(*[text.parse_flag(c) for c in PRODUCT_COLUMNS]).alias("flags"),
+    ).where("fecha_dato IS NOT NULL AND ncodpers IS NOT NULL")
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:

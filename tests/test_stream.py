@@ -54,3 +54,26 @@ def test_batch_rerun_adds_nothing(spark, tmp_path):
     assert FD.read_ingested(spark, table).count() == 1
     assert spark.read.parquet(quarantine).count() == 1
     assert os.path.isdir(table)
+
+
+def test_rerun_after_a_rejected_file_and_a_stop_between_the_writes(spark, tmp_path):
+    table, quarantine, landing = (str(tmp_path / p) for p in ("t", "q", "l"))
+    _file(spark, landing, "extract/2016-01/bad.csv", [HEADER, "x,y"])
+    for _ in range(2):
+        FD.ingest_batch(spark, spark.read.parquet(landing), table, quarantine)
+    assert spark.read.parquet(quarantine).count() == 1
+    _file(spark, landing, "extract/2016-02/b.csv", [HEADER, _line("2016-02-28", 202), "x,y"])
+    lines = spark.read.parquet(landing)
+    new = lines.where("feed_file LIKE '%b.csv'")
+    FD.typed_rows(FD.classify_lines(new)).write.mode("append").partitionBy("fecha_dato").parquet(table)
+    FD.ingest_batch(spark, lines, table, quarantine)
+    assert FD.read_ingested(spark, table).count() == 1
+    assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_quoted_csv_keeps_commas_of_province_names(spark):
+    good = _line("2016-01-28", 203, '"TORRE, ""LA"""')
+    lines = [HEADER, "", " ", good, good, good + ",1", "x,y", good.replace("2016-01-28", "2016-02-31"), good.replace("203", "n", 1)]
+    rows = FD.csv_rows(spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], FD.FEED_SCHEMA)).collect()
+    assert [(r.line_no, r.ncodpers, r.attributes[18]) for r in rows] == [(3, 203, 'TORRE, "LA"'), (4, 203, 'TORRE, "LA"')]
+    assert len(rows[0].attributes) == 22 and len(rows[0].flags) == 24
