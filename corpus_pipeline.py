@@ -2,11 +2,15 @@
 
 Each stage takes the documents that the one before it kept, as a table that was written and
 read again. All but the last return the columns of ``documents``; the last adds how often the
-mix repeats each document.
+mix repeats each document. Further columns pass through, whatever their names; one called
+``copies`` is replaced by the last stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,23 @@ from tessera.llm.set_join import similar_documents
 from tessera.llm.source_mixing import mix_sources
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _any_columns(stage: Stage) -> Stage:
+    """Hand further columns to ``stage`` under neutral names, so that none clashes with its own."""
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        names = {c if c in COLUMNS else f"further_{k}": c for k, c in enumerate(docs.columns)}
+        found = stage(spark, docs.toDF(*names), tables_dir)
+        replaced = [k for k, c in names.items() if k != c and c in found.columns]
+        found = found.drop(*replaced)
+        return found.toDF(*(names.get(c, c) for c in found.columns))
+    return renamed
+
+
+@_any_columns
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no text, no letters, or none of the
     letter sequences of a known language. The prediction replaces ``lang``."""
@@ -26,6 +47,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return found.where(known).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+@_any_columns
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines found in ten documents or more, and documents of which nothing is left."""
     found = drop_repeated_lines(docs)
@@ -33,12 +55,14 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
+@_any_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the least id."""
     groups = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(written(groups, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
 
 
+@_any_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = contaminated_documents(docs, read_table(spark, tables_dir, "benchmark"))
@@ -46,6 +70,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return docs.withColumn("row", F.xxhash64("doc_id", "text")).join(leaks, "row", "left_anti").select(*docs.columns)
 
 
+@_any_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep what the mix of sources takes, with the number of ``copies`` of each document."""
     copies = mix_sources(docs).where("copies > 0").select("row", "copies").distinct()
