@@ -57,9 +57,19 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 @_any_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the least id."""
-    groups = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(written(groups, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, and all texts without words.
+
+    Rows are told apart by id and text. So a row without an id, or with an id that another
+    text has too, is judged by its own text, and of fully repeated rows one stays.
+    """
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(docs.select(F.col("row").alias("doc_id"), "text")).where("n_shingles > 0")
+    copied = written(
+        groups.groupBy("doc_id", "component_id").agg(F.count(F.lit(1)).alias("n"))
+        .where("doc_id != component_id or n > 1")
+        .select(F.col("doc_id").alias("row"), F.expr("doc_id = component_id").alias("stays")), "duplicates")
+    repeated = docs.join(copied.where("stays"), "row", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(copied, "row", "left_anti").unionByName(repeated).drop("row")
 
 
 @_any_columns
