@@ -97,7 +97,7 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 first = np.argsort(rank, kind="stable")[: len(shingles) + 1 - (percent * len(shingles) + 99) // 100]
                 prefix[row] = shingles[first].view(np.int64)
                 part = hashing.mix(shingles[first] ^ marks[row, 0]) % np.uint64(_SPLITS)
-                cells[row] = np.where(often[first] > common, part, 0).astype(np.int8)
+                cells[row] = np.where(often[first] > common, part + np.uint64(1), np.uint64(0)).astype(np.int8)
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(n), pa.array(marks[:, 0].view(np.int64)),
                  pa.array(marks[:, 1].view(np.int64)), pa.array(list(bits.view(">i8").astype(np.int64)), pa.list_(pa.int64())),
@@ -111,7 +111,10 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _with_leaders(batches):
     """From rows sorted by list and position: the lists of two or more rows, each row with
-    the first row of its list. Only one row is kept from batch to batch."""
+    the first row of its list. Only one row is kept from batch to batch.
+
+    A row alone in its part of a cut list (cell above 0) stays too, as its first row: the
+    other parts may hold sets similar to it, and all parts are compared in the end."""
     held, lead, inside = None, None, False
     for batch in batches:
         if held is not None:
@@ -129,12 +132,12 @@ def _with_leaders(batches):
             head = np.cumsum(~same[:-1]) == 0
             for c in columns:
                 columns[c] = np.where(head, lead[c], columns[c])
-        keep = same[:-1] | same[1:]
+        keep = same[:-1] | same[1:] | (cell > 0)
         keep[-1] = False
         if keep.any():
             yield _listed(batch, columns, keep)
         held, lead, inside = batch.slice(len(token) - 1), {c: v[-1] for c, v in columns.items()}, bool(same[-2])
-    if inside:
+    if held is not None and (inside or held.column("cell")[0].as_py() > 0):
         yield _listed(held, {c: np.array([v]) for c, v in lead.items()}, np.array([True]))
 
 

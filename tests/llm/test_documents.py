@@ -56,6 +56,13 @@ def test_similar_documents_finds_every_link(docs, empty):
     assert set_join.similar_documents(empty).count() == 0
 
 
+def test_similar_documents_link_across_parts_of_a_cut_list(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "_COMMON", 0)  # every list is cut
+    rows = [(2 * k + j, f"{numbered(100 * k, 50)} {'changed' * j}", None, None, None) for k in range(30) for j in (0, 1)]
+    found = set_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(60)}
+
+
 def test_repeated_lines_leave_every_document(docs, empty):
     keys = [[low(line.strip(" \t\n\x0b\x0c\r")) for line in (t or "").split("\n")] for t in TEXTS]
     seen = collections.Counter(k for own in keys for k in set(own) if k)
