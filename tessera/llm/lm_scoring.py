@@ -1,37 +1,29 @@
 """Log probabilities of texts under a three-word language model of the corpus.
 
-All training words are counted exactly. Words that make up at least ``1 / MOST_WORDS`` of the
-corpus, at most ``MOST_WORDS`` of them, and equally frequent pairs and triples of them form a
-trie whose size has a fixed bound. It is sent to the executors as one memory-mapped file
-(see ``ngram_trie``). An n-gram can be that frequent only if its parts are, so each level is
-counted with the help of the one before. All other words are looked up by a join with the
-full counts. They have no frequent context, so their part of a text's score is a sum apart.
-
-The model is interpolated with absolute discounting: a frequent pair or triple keeps its
+All words, pairs and triples of the training texts are counted exactly, and none is dropped, so
+a text is scored with the same context however large the corpus is. Counts and probabilities
+stay in tables that are shuffled by n-gram; no process holds the model as a whole. The
+probability of each distinct triple is worked out once and then joined to its places in texts.
+
+The model is interpolated with absolute discounting: a pair or triple that was seen keeps its
 discounted share of its context, and the rest of the context's mass goes to the next
 shorter context, at last to the add-one probability of the word. The probabilities of a
 context add up to one.
 
 Words are split at ASCII white space, A-Z count as a-z, and every text ends with an end
-token. A null text is an empty one.
+token, which also stands before its first word. A null text is an empty one.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import hashing, ngram_trie
+from tessera.llm import hashing
 from tessera.llm.common import read_table, written
 
-MOST_WORDS = 1 << 20
 DISCOUNT = 0.5
 _END = np.uint64(0x0E4D)
 
@@ -43,154 +35,68 @@ def _streams(texts: pa.Array):
         yield first, np.insert(words, at[1:], _END), at + np.arange(len(at))
 
 
-def _counts(keys_of):
-    """Count the keys that ``keys_of`` makes of each block, as ``key`` and ``n``."""
-    def count(batches):
-        make = keys_of()
-        for batch in batches:
-            parts = [make(stream) for _, stream, _ in _streams(batch.column("text"))]
-            values, n = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.zeros(0, np.uint64),) * 2
-            yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
-    return count
-
-
-def _collected(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, in unsigned order, and numbers of the counts that reach ``least``."""
-    rows = counts.where(F.col("n") >= least).toPandas()
-    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], rows["n"].to_numpy(np.int64)[order]
-
-
-class _Trie:
-    """The levels of a saved model."""
-
-    def __init__(self, path: str):
-        self.arrays = ngram_trie.load(path)
-        self.levels = [ngram_trie.SortedKeys(*(self.arrays[f"{part}{k}"] for part in ("low", "gaps", "rest")))
-                       for k in (1, 2, 3) if f"low{k}" in self.arrays]
-        self.size = len(self.arrays["rest1"])
-
-    def nodes(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Node of each word, and of the pair that it forms with the word before; -1 if none."""
-        word = self.levels[0].find(stream)
-        end = self.levels[0].find(np.array([_END]))
-        before = np.concatenate([end, word[:-1]])
-        return word, self.child(2, before, word)
-
-    def child(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        known = (context >= 0) & (word >= 0)
-        keys = np.where(known, context, 0).astype(np.uint64) * np.uint64(self.size) + np.where(known, word, 0).astype(np.uint64)
-        return np.where(known, self.levels[level - 1].find(keys), -1)
-
-
-def _shared_file(spark: SparkSession, arrays: dict[str, np.ndarray]) -> str:
-    """Save a model and let Spark hand it to every executor; returns its name there."""
-    name = f"ngrams-{uuid.uuid4().hex}"
-    path = os.path.join(tempfile.mkdtemp(prefix="ngrams-"), name)
-    ngram_trie.save(path, arrays)
-    spark.sparkContext.addFile(path)
-    return name
-
-
-def _level(number: int, keys: np.ndarray) -> dict[str, np.ndarray]:
-    return {f"{part}{number}": array for part, array in ngram_trie.encode(keys).items()}
-
-
-def train(texts: DataFrame) -> tuple[str, DataFrame, int, int]:
-    """File name of the trie, all word counts (``key``, ``n``), training tokens and distinct ones."""
-    spark, texts = texts.sparkSession, texts.select("text")
-    schema = "key bigint, n bigint"
-
-    def counted(keys_of) -> DataFrame:
-        return texts.mapInArrow(_counts(keys_of), schema).groupBy("key").agg(F.sum("n").alias("n"))
-
-    words = written(counted(lambda: lambda stream: stream), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = total / MOST_WORDS
-    keys, n = _collected(words, least)
-    model = _level(1, keys)
-    size = np.uint64(max(len(keys), 1))
-    unigram = (n + 1) / (total + distinct + 1)
-    model |= {"n1": n, "p1": np.log10(unigram)}
-
-    first = _shared_file(spark, model | _level(2, np.zeros(0, np.uint64)))
-
-    def pairs():
-        trie = _Trie(SparkFiles.get(first))
-
-        def make(stream):
-            word, _ = trie.nodes(stream)
-            before = np.concatenate([trie.levels[0].find(np.array([_END])), word[:-1]])
-            known = (word >= 0) & (before >= 0)
-            return before[known].astype(np.uint64) * np.uint64(trie.size) + word[known].astype(np.uint64)
-        return make
-
-    keys2, n2 = _collected(counted(pairs), least)
-    context, word = (keys2 // size).astype(np.int64), (keys2 % size).astype(np.int64)
-    share = (n2 - DISCOUNT) / np.maximum(n[context], 1)
-    left = np.maximum(1 - np.bincount(context, share, len(n)), 1e-9)
-    p2 = share + left[context] * unigram[word]
-    model |= _level(2, keys2) | {"p2": ngram_trie.quantised(np.log10(p2)), "left1": ngram_trie.quantised(np.log10(left))}
-
-    second = _shared_file(spark, model)
-
-    def triples():
-        trie = _Trie(SparkFiles.get(second))
-
-        def make(stream):
-            word, pair = trie.nodes(stream)
-            before = np.concatenate([[-1], np.where(stream[:-1] == _END, -1, pair[:-1])])
-            known = (pair >= 0) & (before >= 0)
-            return before[known].astype(np.uint64) * np.uint64(trie.size) + word[known].astype(np.uint64)
-        return make
-
-    keys3, n3 = _collected(counted(triples), least)
-    context, word = (keys3 // size).astype(np.int64), (keys3 % size).astype(np.int64)
-    share = (n3 - DISCOUNT) / np.maximum(n2[context], 1) if len(n3) else np.zeros(0)
-    left = np.maximum(1 - np.bincount(context, share, len(n2)), 1e-9)
-    shorter = np.searchsorted(keys2, (keys2[context] % size) * size + word.astype(np.uint64))
-    p3 = share + left[context] * p2[shorter]
-    model |= _level(3, keys3) | {"p3": ngram_trie.quantised(np.log10(p3)), "left2": ngram_trie.quantised(np.log10(left))}
-    return _shared_file(spark, model), words, total, distinct
-
-
-def _frequent_scores(name: str, kept: list[str]):
-    """Per text: sums over frequent words, back-off weights before rare words, and the rare words."""
-    def score(batches):
-        trie = _Trie(SparkFiles.get(name))
-        a = trie.arrays
+def _triples(stream: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each token: a key of the triple that it ends, and the triple's three tokens."""
+    end = np.array([_END])
+    v = np.concatenate([end, stream[:-1]])
+    u = np.where(v == _END, _END, np.concatenate([end, v[:-1]]))
+    return hashing.mix(hashing.mix(hashing.mix(u) + v) + stream), u, v, stream
+
+
+def _counted(batches):
+    """Distinct triples of each batch, with their number in the texts that are for training."""
+    for batch in batches:
+        trains, parts, weights = batch.column("trains").to_numpy(zero_copy_only=False), [], []
+        for first, stream, at in _streams(batch.column("text")):
+            parts.append(_triples(stream))
+            weights.append(np.repeat(trains[first: first + len(at) - 1], np.diff(at)))
+        if parts:
+            key, *tokens = (np.concatenate(column) for column in zip(*parts))
+            key, at, place = np.unique(key, return_index=True, return_inverse=True)
+            n = np.bincount(place, np.concatenate(weights), len(key)).astype(np.int64)
+            yield pa.record_batch([*(pa.array(c.view(np.int64)) for c in (key, *(t[at] for t in tokens))), pa.array(n)],
+                                  ["key", "u", "v", "w", "n"])
+
+
+def _in_context(grams: DataFrame, context: list[str], shorter: str) -> DataFrame:
+    """``grams`` with ``p``, their probability after ``context``; ``shorter`` is the one after less context."""
+    contexts = grams.where("n > 0").groupBy(*context).agg(F.sum("n").alias("_all"), F.count(F.lit(1)).alias("_kinds"))
+    share = f"(greatest(n - {DISCOUNT}D, 0D) + {DISCOUNT}D * _kinds * {shorter}) / _all"
+    return grams.join(contexts, context, "left").withColumn("p", F.expr(f"coalesce({share}, {shorter})")).drop("_all", "_kinds")
+
+
+def triple_scores(texts: DataFrame) -> tuple[DataFrame, int]:
+    """``key``, ``known``, ``base`` and ``model`` of every triple in ``texts``, and the number of training tokens.
+
+    The model is learnt from the rows of ``texts`` (``text``, ``trains``) where ``trains`` is true.
+    ``known`` tells whether the last word was seen in training; ``base`` and ``model`` are its
+    log10 probabilities without and with context.
+    """
+    schema = "key bigint, u bigint, v bigint, w bigint, n bigint"
+    triples = written(texts.mapInArrow(_counted, schema).groupBy("key").agg(
+        *(F.max(c).alias(c) for c in "uvw"), F.sum("n").alias("n")), "triples")
+    pairs = written(triples.groupBy("v", "w").agg(F.sum("n").alias("n")), "pairs")
+    words = written(pairs.groupBy("w").agg(F.sum("n").alias("seen")), "words")
+    total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
+    single = words.select("w", "seen", ((F.col("seen") + 1) / F.lit(float(total + distinct + 1))).alias("p1"))
+    after_one = _in_context(pairs.join(single, "w"), ["v"], "p1").select("v", "w", "seen", "p1", F.col("p").alias("p2"))
+    scores = _in_context(triples.join(after_one, ["v", "w"]), ["u", "v"], "p2").select(
+        "key", (F.col("seen") > 0).cast("int").alias("known"), F.log10("p1").alias("base"), F.log10("p").alias("model"))
+    return scores, total
+
+
+def _keys(kept: list[str]):
+    """The columns ``kept`` of each text, with the keys of its triples."""
+    def find(batches):
         for batch in batches:
-            tokens, known = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            base, model = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
-            rare: list = []
-            for first, stream, at in _streams(batch.column("text")):
-                word, pair = trie.nodes(stream)
-                start = stream == _END
-                before = np.concatenate([trie.levels[0].find(np.array([_END])), word[:-1]])
-                above = np.concatenate([[-1], np.where(start[:-1], -1, pair[:-1])])
-                triple = trie.child(3, above, word)
-                single = np.where(word >= 0, a["p1"][word] if trie.size else 0.0, 0.0)
-                log = single + _at(a["left1"], before)
-                log = np.where(pair >= 0, _at(a["p2"], pair), log) + _at(a["left2"], above)
-                log = np.where(triple >= 0, _at(a["p3"], triple), log)
-                rows = slice(first, first + len(at) - 1)
-                tokens[rows] = np.diff(at)
-                for out, values in ((known, word >= 0), (base, single), (model, log)):
-                    out[rows] = np.add.reduceat(values.astype(out.dtype), at[:-1])
-                missing = np.flatnonzero(word < 0)
-                bounds = np.searchsorted(missing, at)
-                keys = stream[missing].view(np.int64)
-                rare += [keys[bounds[k]: bounds[k + 1]] for k in range(len(at) - 1)]
-            yield pa.record_batch(
-                [*(batch.column(c) for c in kept), pa.array(tokens), pa.array(known), pa.array(base), pa.array(model),
-                 pa.array(rare, pa.list_(pa.int64()))], [*kept, "n_tokens", "_known", "_base", "_model", "_rare"])
-    return score
-
-
-def _at(codes: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """Restored values at ``index``, and 0 where it is negative."""
-    return np.where(index >= 0, ngram_trie.restored(codes[np.maximum(index, 0)]), 0.0) if len(codes) else np.zeros(len(index))
+            keys, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+            for _, stream, at in _streams(batch.column("text")):
+                keys.append(_triples(stream)[0])
+                sizes.append(np.diff(at))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)),
+                                             pa.array(np.concatenate(keys).view(np.int64)))
+            yield pa.record_batch([*(batch.column(c) for c in kept), lists], [*kept, "_keys"])
+    return find
 
 
 def scored_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -199,25 +105,27 @@ def scored_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Input columns with the names of the added ones are replaced.
     """
-    name, words, total, distinct = train(training)
+    texts = docs.select("text", F.lit(False).alias("trains")).unionByName(training.select("text", F.lit(True).alias("trains")))
+    return _scored(docs, texts)
+
+
+def _scored(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``docs`` with scores; ``texts`` holds all their texts and those for training, see ``triple_scores``."""
+    scores, total = triple_scores(texts)
     kept = [f for f in docs.schema if f.name not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     names = [f.name for f in kept]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "n_tokens bigint", "_known bigint",
-                        "_base double", "_model double", "_rare array<bigint>"])
-    parts = written(docs.select(*names, "text").mapInArrow(_frequent_scores(name, names), schema)
-                    .withColumn("_row", F.monotonically_increasing_id()), "scores")
-    rare = (parts.select("_row", F.explode("_rare").alias("key")).join(words, "key", "left").groupBy("_row").agg(
-        F.count("n").alias("_rare_known"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))).alias("_rare_score")))
-    extra = F.coalesce("_rare_score", F.lit(0.0))
-    return parts.drop("_rare").join(rare, "_row", "left").select(
-        *names, "n_tokens", (F.col("_known") + F.coalesce("_rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("_base") + extra).alias("base_score"),
-        (F.col("_model") + extra).alias("score"))
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "_keys array<bigint>"])
+    texts = written(docs.select(*names, "text").mapInArrow(_keys(names), schema)
+                    .withColumn("_row", F.monotonically_increasing_id()), "texts")
+    sums = (texts.select("_row", F.explode("_keys").alias("key")).join(scores, "key").groupBy("_row").agg(
+        F.count(F.lit(1)).alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
+        F.sum("model").alias("score")))
+    return texts.drop("_keys").join(sums, "_row").select(
+        *names, "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model of the six sevenths that are not held out."""
     part = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7, F.lit(0))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", (part == 2).alias("held_out"), "text")
-    return scored_texts(docs, docs.where("not held_out"))
+    return _scored(docs, docs.select("text", (~F.col("held_out")).alias("trains")))

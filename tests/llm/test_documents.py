@@ -129,19 +129,31 @@ def test_repeated_passages_cover_shared_windows(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
-@pytest.mark.parametrize("most", [1 << 20, 40])
-def test_scores_of_frequent_and_rare_words(docs, empty, monkeypatch, most):
-    monkeypatch.setattr(lm_scoring, "MOST_WORDS", most)
+def test_scores_of_frequent_and_rare_words(docs, empty):
     tokens = [[*WORD.findall(low(t)), "</s>"] for t in TEXTS]
     train = [t for k, t in enumerate(tokens) if zlib.crc32(str(k).encode()) % 7 != 2]
     seen = collections.Counter(w for t in train for w in t)
+    followers = collections.defaultdict(collections.Counter)
+    for t in train:
+        for a, b, c in zip(["</s>", "</s>", *t], ["</s>", *t], t):
+            followers[a, b][c] += 1
+            followers[b,][c] += 1
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (seen[gram[0]] + 1) / (seen.total() + len(seen) + 1)
+        follow = followers.get(gram[:-1])
+        less = chance(gram[1:])
+        return (max(follow.get(gram[-1], 0) - 0.5, 0) + 0.5 * len(follow) * less) / follow.total() if follow else less
+
     ids = [k for k in range(len(TEXTS)) if zlib.crc32(str(k).encode()) % 7 != 2]
     for r in lm_scoring.scored_texts(docs, docs.where(docs.doc_id.isin(ids))).collect():
         own = tokens[r.doc_id]
         base = sum(math.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(seen[w] > 0 for w in own), seen.total())
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
-        assert r.score <= 0
+        score = sum(math.log10(chance(g)) for g in zip(["</s>", "</s>", *own], ["</s>", *own], own))
+        assert math.isclose(r.score, score, rel_tol=1e-9) and r.score <= 0
     assert lm_scoring.scored_texts(empty, docs).count() == 0
 
 
