@@ -18,11 +18,18 @@ BLOCKS = frozenset(
 NOISE = frozenset("aside button canvas datalist dialog footer form head iframe input menu nav noscript object select svg template".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp noembed noframes".split())
-#: Words in a class, id or role that name something beside the article.
+#: Elements that hold the article, whatever their class, id or role says.
+HOLDERS = frozenset("html body main".split())
+#: Names of article elements that are not the page's own article, but comments and teasers.
+OTHER_ARTICLES = frozenset("ad comment promo related reply".split())
+#: Classes, ids and roles that name something beside the article. Only whole names count: a part
+#: may say the opposite, as in "no-sidebar" or "comments-open".
 NOISE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice overlay pager pagination popup "
-    "promo related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "promo related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner comment-form comment-list comments-area cookie-banner cookie-notice main-navigation nav-menu related-posts "
+    "share-buttons site-footer site-navigation social-links".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -43,6 +50,8 @@ def parse(page: str | None) -> tuple[Node, list[Node]]:
     page = page or ""
     root = Node("", "")
     stack, texts, pending, at = [root], [], [], 0
+    named: set[Node] = set()  # elements that are noise by name only
+    held = False  # whether the article was found
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
@@ -79,8 +88,9 @@ def parse(page: str | None) -> tuple[Node, list[Node]]:
             pending.append(" ")
         rest = found["rest"]
         marks = " ".join("".join(m) for m in _MARKS.findall(rest)) if rest else ""
-        noise = (name in NOISE or bool(rest and _HIDDEN.search(rest))
-                 or bool(marks and NOISE_WORDS.intersection(re.findall("[a-z]+", marks.lower()))))
+        beside = bool(marks and (OTHER_ARTICLES if name == "article" else NOISE_WORDS).intersection(marks.lower().split()))
+        plain = name in NOISE or bool(rest and _HIDDEN.search(rest))
+        noise = plain or (beside and name not in HOLDERS)
         if name in BLOCKS:
             close({"p"}, BLOCKS - {"p"})
             close(_CLOSES.get(name, set()), frozenset({"ul", "ol", "dl", "table"}))
@@ -89,6 +99,12 @@ def parse(page: str | None) -> tuple[Node, list[Node]]:
             continue
         flush()
         node = Node(name, f"{name} {marks}", noise)
+        if noise and not plain:
+            named.add(node)
+        if name == "main" or (name == "article" and not held and not beside):
+            held = True
+            for outer in named.intersection(stack):  # what holds the article is not beside it
+                outer.noise = False
         stack[-1].parts.append(node)
         if not rest.endswith("/") or name in BLOCKS:
             stack.append(node)

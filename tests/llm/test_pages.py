@@ -19,6 +19,17 @@ def test_article_without_template(spark):
     assert html_extraction.main_text(pages.limit(0)).count() == 0
 
 
+def test_names_that_mention_noise_do_not_drop_the_article():
+    def text(page):
+        return html_extraction.article_blocks(parse(page)[0], set())
+
+    assert text("<body class='home no-sidebar'><div class='content with-sidebar'><p>a</div><div class=sidebar>b</div>") == ["a"]
+    assert text("<div class=widget><article class='post comments-open share'><p>a</article></div>") == ["a"]
+    assert text("<article>a</article><div class=comments><article class=comment>b</article></div>"
+                "<div class=related><article>c</article></div>") == ["a"]
+    assert text("<p>a</p><div><article class=comment>b</article></div>") == ["a"]
+
+
 def test_alignment_keeps_order():
     a, _ = parse("<div><h1>a</h1><p>b<p>c<ul><li>d</ul></div>")
     b, _ = parse("<div><p>x<ul><li>y</ul><p>z</div>")
