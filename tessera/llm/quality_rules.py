@@ -2,8 +2,8 @@
 
 Method: every document gets a few ratios. Mergeable quantile sketches of each ratio are built
 per language and source, then merged to languages and to the whole corpus. A group's cutoff
-lies a multiple of its lower spread above its median, so up to half of a group may be junk
-without moving it. Groups with few documents use the cutoffs of their language, or of all.
+lies a multiple of its upper spread (median to third quartile) above its median, so nearly a
+quarter of a group may be junk without moving it far. Groups with few documents use the cutoffs of their language, or of all.
 The cutoffs, one row for each group, are joined to the documents, which are then filtered.
 
 A word is a run of characters other than ASCII white space; null texts have none. Null
@@ -20,9 +20,10 @@ from tessera.llm.common import WORD_GAP, read_table, written
 
 WINDOW = 8  # words in a passage that counts as repeated when found twice
 #: Ratios that speak against a document when high, with the least distance from a group's
-#: median to its cutoff. Per word: symbols, characters, words on repeated lines.
-RATIOS = {"symbols": ("n_symbols / n_words", 0.3), "length": ("word_chars / n_words", 3.0),
-          "lines": ("n_dup_lines / n_lines", 0.4)}
+#: median to its cutoff. It only matters in groups whose texts hardly differ, where a single
+#: symbol or repeated line would count. Symbols and characters a word, share of repeated lines.
+RATIOS = {"symbols": ("n_symbols / n_words", 0.1), "length": ("word_chars / n_words", 0.5),
+          "lines": ("n_dup_lines / n_lines", 0.1)}
 
 
 def text_features(docs: DataFrame) -> DataFrame:
@@ -68,13 +69,13 @@ def _cutoffs(features: DataFrame, spread: float, least_docs: int) -> DataFrame:
     def most(name: str):
         sketch = (F.when(F.col("docs") >= least_docs, F.col(name))
                   .when(F.col("l_docs") >= least_docs, F.col(f"l_{name}")).otherwise(F.col(f"a_{name}")))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.05))
-        return (middle + F.greatest(spread * (middle - low), F.lit(RATIOS[name][1]))).alias(f"{name}_most")
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+        return (middle + F.greatest(spread * (high - middle), F.lit(RATIOS[name][1]))).alias(f"{name}_most")
 
     return wider.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(most, RATIOS))
 
 
-def judged_documents(docs: DataFrame, spread: float = 3.0, least_docs: int = 200) -> DataFrame:
+def judged_documents(docs: DataFrame, spread: float = 7.0, least_docs: int = 200) -> DataFrame:
     """Base counts of every row with ``base_failed`` and ``kept``.
 
     Texts of under 20 words, or with over 30 % of their words in passages that they repeat,

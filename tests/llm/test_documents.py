@@ -100,6 +100,16 @@ def test_quality_counts(docs, empty):
     assert quality_rules.judged_documents(empty).count() == 0
 
 
+def test_quality_cutoffs_follow_the_source(spark):
+    def text(k, symbols):
+        return " ".join([numbered(100 * k, 40), *"#" * symbols])
+
+    rows = [(k, text(k, 0 if k % 2 else k % 14), "en", "prose" if k % 2 else "code", None) for k in range(200)]
+    rows += [(1000, text(1000, 12), "en", "prose", None), (1001, text(1001, 12), "en", "code", None)]
+    found = {r.doc_id: r.kept for r in quality_rules.judged_documents(spark.createDataFrame(rows, SCHEMA), least_docs=50).collect()}
+    assert [k for k, kept in found.items() if not kept] == [1000]
+
+
 def test_mix_comes_near_targets_and_reruns_agree(spark, empty):
     rows = [(k, "w " * (k % 17 + 1), None, ["a", "b", "c", None][min(k % 7, 3)], None) for k in range(2000)]
     docs = spark.createDataFrame(rows, SCHEMA)
