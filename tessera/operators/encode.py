@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.operators.ordering import row_index
+from tessera.operators.reshape import melt
 
 
 def frequency_codes(counts: DataFrame, value: str = "value", n: str = "n", code: str = "code") -> DataFrame:
@@ -17,15 +18,17 @@ def frequency_codes(counts: DataFrame, value: str = "value", n: str = "n", code:
     return coded.withColumn(code, F.col(code).cast("int"))
 
 
-def frequency_codes_by_group(counts: DataFrame, group: str, value: str = "value", n: str = "n",
-                             code: str = "code") -> DataFrame:
-    """Per group, code values by descending count then ascending value.
+def column_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name``, ``value``, ``n``, ``code``: the present values of each of ``cols`` from code 0.
 
-    The window is partitioned by the group (a column name), and its rows are distinct
-    values of that column, so each window holds one column's vocabulary.
+    More frequent values come first, equal counts in ascending value order.
     """
-    w = Window.partitionBy(group).orderBy(F.col(n).desc(), F.col(value).asc())
-    return counts.withColumn(code, (F.row_number().over(w) - 1).cast("int"))
+    cells = melt(df, [], cols, feature="column_name", pos=None, keep_missing=False)
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = row_index(counts, ["column_name", F.col("n").desc(), "value"], "_place")
+    first = placed.groupBy("column_name").agg(F.min("_place").alias("_first"))  # one row per column
+    return placed.join(F.broadcast(first), "column_name").select(
+        "column_name", "value", "n", (F.col("_place") - F.col("_first")).cast("int").alias("code"))
 
 
 def lookup_codes(df: DataFrame, key: str, cols: Sequence[str], dictionary: DataFrame,

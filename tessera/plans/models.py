@@ -18,20 +18,23 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import text
 from tessera.operators import features as FE
 from tessera.operators import models as M
 from tessera.operators import multivariate
 from tessera.operators import panel as P
 from tessera.operators import recommend as R
 from tessera.operators.ordering import row_index
+from tessera.operators.reshape import array_to_columns
 from tessera.operators.sampling import split_label
 from tessera.plans import measures as MS
-from tessera.plans.panel import (FLAGS_AND_KEYS, customer_latest_attributes, customer_month_table, panel_at,
-                                 product_interactions)
+from tessera.plans.panel import (AGE_IMPUTATION_SQL, CUSTOMER_HISTORY_TARGET_SQL, CUSTOMER_LATEST_ATTRIBUTES_SQL, FLAGS_AND_KEYS,
+                                 PANEL_CATEGORY_CODES_SQL, PROVINCE_INCOME_IMPUTATION_SQL, customer_history_target,
+                                 customer_latest_attributes, customers_to_score, panel_at, product_interactions)
+from tessera.plans.panel_sql import typed
 from tessera.plans.recommend import popularity_prior, recommendation_lines
 from tessera.session import scratch_path
-from tessera.sources.panel_schema import FEATURE_COLUMNS, HIST_COLUMNS, PRODUCT_COLUMNS, TARGET_MONTH
+from tessera.sources.panel_schema import (CATEGORICAL_COLUMNS, FEATURE_COLUMNS, HIST_COLUMNS, PRODUCT_COLUMNS,
+                                          TARGET_COLUMNS, TARGET_MONTH)
 from tessera.sources.sinks import write_recommendation_file
 from tessera.sources.tables import read_table
 
@@ -45,25 +48,24 @@ CCO = PRODUCT_COLUMNS.index("ind_cco_fin_ult1")
 
 # --- feature tables -------------------------------------------------------------------
 
-def _encoders_and_history(spark: SparkSession, tables_dir: str, include_target: bool, out_dir: str):
-    """Per-customer latest attributes and histories, each written once under ``out_dir``
-    and read back, so the encoder fits and the feature join scan small tables instead
-    of rolling up the panel again; then the encoders fitted on the latest attributes."""
-    latest_path, history_path = os.path.join(out_dir, "latest"), os.path.join(out_dir, "history")
-    customer_latest_attributes(spark, tables_dir).write.mode("overwrite").parquet(latest_path)
-    P.history_and_target(customer_month_table(spark, tables_dir), TARGET_MONTH,
-                         include_target=include_target).write.mode("overwrite").parquet(history_path)
-    latest, history = spark.read.parquet(latest_path), spark.read.parquet(history_path)
-    return latest, history, FE.fit_encoders(latest)
+def prepare_features(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Roll up the panel once: write one row per customer (latest attributes, history before
+    the target month, holdings in it), and the encoders fitted on these rows."""
+    customers = os.path.join(out_dir, "customers")
+    customer_latest_attributes(spark, tables_dir).join(customer_history_target(spark, tables_dir), ENTITY).write.parquet(customers)
+    FE.FeatureEncoders.fit(spark.read.parquet(customers)).save(os.path.join(out_dir, "encoders"))
+
+
+def _prepared(spark: SparkSession, out_dir: str) -> tuple[DataFrame, FE.FeatureEncoders]:
+    return spark.read.parquet(os.path.join(out_dir, "customers")), FE.FeatureEncoders.load(spark, os.path.join(out_dir, "encoders"))
 
 
 def build_training_table(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Write the training rows as Parquet and the fitted encoders beside them."""
-    latest, history, enc = _encoders_and_history(spark, tables_dir, False, out_dir)
-    enc.save(os.path.join(out_dir, "encoders"))
-    rows = FE.feature_rows(latest, history, enc)
-    rows.write.mode("overwrite").parquet(os.path.join(out_dir, "training"))
-    return os.path.join(out_dir, "training")
+    """Write the training rows as Parquet, with the customers and encoders beside them."""
+    prepare_features(spark, tables_dir, out_dir)
+    path = os.path.join(out_dir, "training")
+    FE.feature_rows(*_prepared(spark, out_dir)).write.parquet(path)
+    return path
 
 
 def customer_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,23 +73,54 @@ def customer_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(build_training_table(spark, tables_dir, scratch_path(spark, "training")))
 
 
-def _customers_to_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "score_requests").select(text.parse_long(ENTITY).alias(ENTITY)).distinct()
-
+def build_scoring_table(spark: SparkSession, tables_dir: str, prepared_dir: str, path: str) -> str:
+    """Write feature rows for customers to score that have panel history.
 
-def build_scoring_table(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Write feature rows for customers to score that have panel history, coded with
-    encoders fitted on all panel customers; history counts every month up to the target."""
-    latest, history, enc = _encoders_and_history(spark, tables_dir, True, out_dir)
-    enc.save(os.path.join(out_dir, "encoders"))
-    ids = _customers_to_score(spark, tables_dir)
-    rows = FE.feature_rows(latest.join(ids, ENTITY, "left_semi"), history, enc, targets=False)
-    rows.write.mode("overwrite").parquet(os.path.join(out_dir, "scoring"))
-    return os.path.join(out_dir, "scoring")
+    Customers and encoders are those that training saved in ``prepared_dir``; nothing is
+    fitted again. History counts every month up to and including the target month.
+    """
+    customers, encoders = _prepared(spark, prepared_dir)
+    wanted = customers.join(customers_to_score(spark, tables_dir), ENTITY, "left_semi")
+    FE.feature_rows(wanted, encoders, for_scoring=True).write.parquet(path)
+    return path
 
 
 def customer_scoring_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(build_scoring_table(spark, tables_dir, scratch_path(spark, "scoring")))
+    """Feature rows of the customers to score, coded as in training."""
+    out = scratch_path(spark, "scoring")
+    prepare_features(spark, tables_dir, out)
+    return spark.read.parquet(build_scoring_table(spark, tables_dir, out, os.path.join(out, "scoring")))
+
+
+_FEATURES_SQL = ("WITH la AS (" + CUSTOMER_LATEST_ATTRIBUTES_SQL + "), codes AS (" + PANEL_CATEGORY_CODES_SQL + "), ages AS ("
+                 + AGE_IMPUTATION_SQL + "), incomes AS (" + PROVINCE_INCOME_IMPUTATION_SQL + "), h AS (" + CUSTOMER_HISTORY_TARGET_SQL
+                 + ")\nSELECT la.ncodpers, " + ", ".join(
+                     f"(SELECT code::DOUBLE FROM codes WHERE column_name = '{c}' AND value = la.{c}) AS {c}_code" for c in CATEGORICAL_COLUMNS)
+                 + ", ages.age, coalesce(la.antiguedad, 0)::DOUBLE AS antiguedad, incomes.renta, ")
+_FEATURES_FROM_SQL = " FROM la JOIN ages USING (ncodpers) JOIN incomes USING (ncodpers) JOIN h USING (ncodpers)"
+
+CUSTOMER_TRAINING_TABLE_SQL = (_FEATURES_SQL + ", ".join(HIST_COLUMNS) + ", [" + ", ".join(TARGET_COLUMNS) + "] AS targets"
+                               + _FEATURES_FROM_SQL)
+
+CUSTOMER_SCORING_TABLE_SQL = (
+    _FEATURES_SQL + ", ".join(f"{h} + {t} AS {h}" for h, t in zip(HIST_COLUMNS, TARGET_COLUMNS)) + _FEATURES_FROM_SQL
+    + f" WHERE la.ncodpers IN (SELECT {typed('ncodpers')} FROM score_requests)")
+
+
+def multilabel_training_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training rows of the customers to score, as other tools read them: one feature array
+    and one named label column per product. Written as Parquet and read back."""
+    rows = customer_training_table(spark, tables_dir).join(customers_to_score(spark, tables_dir), ENTITY, "left_semi")
+    features = rows.select(ENTITY, F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]).alias("features"), "targets")
+    path = out_dir or scratch_path(spark, "multilabel_rows")
+    array_to_columns(features, "targets", PRODUCT_COLUMNS, keep=[ENTITY, "features"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+MULTILABEL_TRAINING_ROWS_SQL = ("WITH rows AS (" + CUSTOMER_TRAINING_TABLE_SQL + ")\nSELECT ncodpers, ["
+                                + ", ".join(f"{c}::DOUBLE" for c in FEATURE_COLUMNS) + "] AS features, "
+                                + ", ".join(f"targets[{i + 1}] AS {p}" for i, p in enumerate(PRODUCT_COLUMNS))
+                                + f" FROM rows WHERE ncodpers IN (SELECT {typed('ncodpers')} FROM score_requests)")
 
 
 # --- one forest per product ---------------------------------------------------------------
@@ -169,8 +202,9 @@ def _explode_products(per_customer: DataFrame) -> DataFrame:
 def score_products(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Fit the 24 forests on training rows, score customers to score, write the scored
     table (label lists and probability vectors) and the models; returns the table path."""
-    train = spark.read.parquet(build_training_table(spark, tables_dir, os.path.join(out_dir, "features")))
-    scoring = spark.read.parquet(build_scoring_table(spark, tables_dir, os.path.join(out_dir, "features_scoring")))
+    features = os.path.join(out_dir, "features")
+    train = spark.read.parquet(build_training_table(spark, tables_dir, features))
+    scoring = spark.read.parquet(build_scoring_table(spark, tables_dir, features, os.path.join(out_dir, "scoring")))
     forests = fit_product_forests(train)
     forests.save(os.path.join(out_dir, "models"))
     path = os.path.join(out_dir, "scored")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.operators import panel as P
-from tessera.operators.ordering import row_index
-from tessera.operators.reshape import melt
+from tessera.operators.encode import column_codes
 from tessera.plans.panel_sql import (ITEMS_VALUES, N_HELD, PANEL_CTE, as_date, clean, typed)
 from tessera.sources.panel import typed_panel
 from tessera.sources.panel_schema import (ATTRIBUTE_COLUMNS, CATEGORICAL_COLUMNS, PANEL_COLUMNS,
@@ -417,13 +416,7 @@ SELECT ncodpers, coalesce(age::DOUBLE, (SELECT avg(age) FROM la)) AS age, age IS
 
 def panel_category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per categorical attribute, codes by descending customer count, ties in value order."""
-    la = customer_latest_attributes(spark, tables_dir)
-    cells = melt(la, [], CATEGORICAL_COLUMNS, feature="column_name", pos=None, keep_missing=False)
-    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    placed = row_index(counts, ["column_name", F.col("n").desc(), "value"], "_place")
-    first = placed.groupBy("column_name").agg(F.min("_place").alias("_first"))  # one row per attribute
-    return placed.join(F.broadcast(first), "column_name").select(
-        "column_name", "value", "n", (F.col("_place") - F.col("_first")).cast("int").alias("code"))
+    return column_codes(customer_latest_attributes(spark, tables_dir), CATEGORICAL_COLUMNS)
 
 
 PANEL_CATEGORY_CODES_SQL = "WITH la AS (" + CUSTOMER_LATEST_ATTRIBUTES_SQL + """),
@@ -437,14 +430,15 @@ FROM counts
 
 # --- customers to score ---------------------------------------------------------------
 
-def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customers_to_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customer numbers of the scoring requests."""
     return read_table(spark, tables_dir, "score_requests").select(text.parse_long(ENTITY).alias(ENTITY)).distinct()
 
 
 def score_customers_in_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = raw_panel(spark, tables_dir).select(text.parse_long(ENTITY).alias(ENTITY)) \
         .groupBy(ENTITY).agg(F.count(F.lit(1)).alias("n_panel_rows"))
-    return _requests(spark, tables_dir).join(rows, ENTITY)
+    return customers_to_score(spark, tables_dir).join(rows, ENTITY)
 
 
 SCORE_CUSTOMERS_IN_PANEL_SQL = f"""
@@ -456,7 +450,7 @@ SELECT ncodpers, n_panel_rows FROM r JOIN p USING (ncodpers)
 
 def unknown_score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = raw_panel(spark, tables_dir).select(text.parse_long(ENTITY).alias(ENTITY))
-    return _requests(spark, tables_dir).join(ids, ENTITY, "left_anti")
+    return customers_to_score(spark, tables_dir).join(ids, ENTITY, "left_anti")
 
 
 UNKNOWN_SCORE_CUSTOMERS_SQL = f"""

@@ -87,3 +87,22 @@ def test_product_recommendation_laws(spark, tables):
         rows.sort()
         assert [k for k, _ in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 7
         assert all(a[1] >= b[1] for a, b in zip(rows, rows[1:]))
+
+
+def test_codes_come_from_training_only(spark, tmp_path):
+    from tessera.operators import features as FE
+    from tessera.sources.panel_schema import CATEGORICAL_COLUMNS, HIST_COLUMNS, TARGET_COLUMNS
+    names = ["ncodpers", "age", "antiguedad", "renta", *CATEGORICAL_COLUMNS, *HIST_COLUMNS, *TARGET_COLUMNS]
+    schema = ", ".join(f"{c} {'string' if c in CATEGORICAL_COLUMNS else 'double' if c == 'renta' else 'bigint'}" for c in names)
+
+    def customer(key, sexo, renta, province="SOLENA"):  # made up for this test
+        values = {c: "x" for c in CATEGORICAL_COLUMNS} | {"sexo": sexo, "nomprov": province, "segmento": None}
+        return tuple({"ncodpers": key, "age": key, "renta": renta, **values}.get(c, 0 if c == "antiguedad" else 1) for c in names)
+
+    trained = spark.createDataFrame([customer(1, "V", 10.0), customer(2, "V", None), customer(3, "H", 40.0, "TORRE")], schema)
+    FE.FeatureEncoders.fit(trained).save(str(tmp_path / "encoders"))
+    new = spark.createDataFrame([customer(8, "?", None), customer(9, "H", None, "nowhere"), customer(10, None, 5.0)], schema)
+    rows = {r.ncodpers: r for r in FE.feature_rows(new, FE.FeatureEncoders.load(spark, str(tmp_path / "encoders")), for_scoring=True).collect()}
+    assert [rows[k].sexo_code for k in (8, 9, 10)] == [2.0, 1.0, None]
+    assert [rows[k].renta for k in (8, 9, 10)] == [10.0, 25.0, 5.0]
+    assert rows[9].nomprov_code == 2.0 and rows[9].segmento_code is None and rows[9].hist_cco == 2
