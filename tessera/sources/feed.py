@@ -7,20 +7,32 @@ any other count, or a snapshot date that is not a real date, is rejected.
 
 The same parsing serves the batch ingest below and the streaming ingest in
 ``tessera.streaming``.
+
+The batch ingest works in loads. A load writes its rows to folders of its own,
+
+    panel/load=<id>/fecha_dato=<date>/    typed rows
+    quarantine/load=<id>/                 rejected lines
+    manifest/load=<id>/                   one row per extract file of the load
+
+and the manifest last. Only loads whose manifest is complete are read, so a load that
+stopped at any point counts for nothing, and the next one loads its files again, whole.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.sources.panel import typed_column
-from tessera.sources.panel_schema import PANEL_COLUMNS, PRODUCT_COLUMNS
+from tessera.sources.panel_schema import KEY_COLUMNS, PANEL_COLUMNS, PRODUCT_COLUMNS
 
 FEED_SCHEMA = "feed_file string, line_no bigint, line string"
+MANIFEST_SCHEMA = ("feed_file string, n_lines bigint, n_blank bigint, n_header bigint, n_accepted bigint, n_rejected bigint, "
+                   "n_repaired bigint, n_repeated bigint, n_customers bigint, first_fecha_dato date, last_fecha_dato date")
 KEYS = ["feed_file", "line_no"]
 N_FIELDS = len(PANEL_COLUMNS)
 SPLIT_AT = PANEL_COLUMNS.index("nomprov")  # 0-based field that a quoted comma splits in two
@@ -36,53 +48,100 @@ def _repaired(raw: str, n: str) -> text.Sql:
     return text.Sql(f"CASE WHEN {n} = {N_FIELDS + 1} THEN {repaired} ELSE {raw} END")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Per data line: its cleaned fields (repaired), field count and whether it is accepted.
-
-    Blank and header lines are dropped here.
-    """
+def sort_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``_kind`` (blank, header, accepted or rejected), field count and
+    cleaned fields, repaired where a province name was split."""
     clean = text.sql_strip_spaces_quotes("line")
-    staged = lines.select(*KEYS, "line", F.expr(f"split({clean}, ',', -1)").alias("_raw"),
-                          F.expr(f"{clean} = ''").alias("_blank"))
-    staged = staged.where("NOT _blank AND get(_raw, 0) <> 'fecha_dato'")
-    staged = staged.select(*KEYS, "line", F.expr("size(_raw)").cast("int").alias("n_fields"),
+    staged = lines.select("*", F.expr(f"split({clean}, ',', -1)").alias("_raw"), F.expr(f"{clean} = ''").alias("_blank"))
+    staged = staged.select("*", F.expr("size(_raw)").cast("int").alias("n_fields"),
                            F.expr(_repaired("_raw", "size(_raw)")).alias("_fields"))
     ok_date = text.sql_parse_date(text.Sql("get(_fields, 0)"))
-    accepted = f"coalesce(n_fields IN ({N_FIELDS}, {N_FIELDS + 1}) AND {ok_date} IS NOT NULL, false)"
-    return staged.select(*KEYS, "line", "n_fields", "_fields", F.expr(accepted).alias("_accepted"))
+    kind = (f"CASE WHEN _blank THEN 'blank' WHEN get(_fields, 0) = 'fecha_dato' THEN 'header' "
+            f"WHEN n_fields IN ({N_FIELDS}, {N_FIELDS + 1}) AND {ok_date} IS NOT NULL THEN 'accepted' ELSE 'rejected' END")
+    return staged.select("*", F.expr(kind).alias("_kind")).drop("_raw", "_blank")
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of ``sort_lines``, without blank and header lines."""
+    return sort_lines(lines).where("_kind IN ('accepted', 'rejected')")
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Accepted lines as typed panel rows, keyed by file and line number."""
-    acc = classified.where("_accepted")
+    acc = classified.where("_kind = 'accepted'")
     return acc.select(*KEYS, *[typed_column(c, text.Sql(f"get(_fields, {i})")) for i, c in enumerate(PANEL_COLUMNS)])
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """The quarantine: rejected lines with their field count and original text."""
-    return classified.where(~F.col("_accepted")).select(*REJECT_COLUMNS)
+    return classified.where("_kind = 'rejected'").select(*REJECT_COLUMNS)
 
 
-def ingest_batch(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Append the typed rows of files not loaded before to a table partitioned by
-    snapshot date, and their rejected lines to the quarantine.
+def file_accounts(lines: DataFrame) -> DataFrame:
+    """Per extract file: what became of each of its lines, its customers and its dates.
 
-    Table and quarantine are each checked for the files that they hold already, so rerunning
-    the ingest over the same extract adds no rows, also when no line was accepted or when the
-    last run stopped between the two writes. The check reads only the file columns.
+    Equal lines of a file are of one kind and are counted together before anything else.
     """
-    classified = classify_lines(lines)
-    typed_rows(_new_files(spark, classified, table_dir)) \
-        .write.mode("append").partitionBy("fecha_dato").parquet(table_dir)
-    rejected_rows(_new_files(spark, classified, quarantine_dir)).write.mode("append").parquet(quarantine_dir)
+    counted = lines.groupBy("feed_file", "line").agg(F.count(F.lit(1)).alias("_n"))
+    rows = sort_lines(counted).select(
+        "feed_file", "_kind", "_n", "n_fields",
+        *[F.when(F.col("_kind") == "accepted", typed_column(c, text.Sql(f"get(_fields, {i})"))).alias(c)
+          for i, c in enumerate(KEY_COLUMNS)])
+
+    def total(condition: str, n: str = "_n") -> str:
+        return f"sum(CASE WHEN {condition} THEN {n} ELSE 0 END)"
 
+    kinds = {f"n_{kind}": total(f"_kind = '{kind}'") for kind in ("blank", "header", "accepted", "rejected")}
+    accounts = {"n_lines": "sum(_n)", **kinds,
+                "n_repaired": total(f"_kind = 'accepted' AND n_fields = {N_FIELDS + 1}"),
+                "n_repeated": total("_kind = 'accepted'", "_n - 1"), "n_customers": "count(DISTINCT ncodpers)",
+                "first_fecha_dato": "min(fecha_dato)", "last_fecha_dato": "max(fecha_dato)"}
+    return rows.groupBy("feed_file").agg(*[F.expr(sql).alias(name) for name, sql in accounts.items()])
 
-def _new_files(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` of the feed files that the Parquet files under ``path`` do not hold yet."""
-    if not _exists(spark, path):
-        return rows
-    loaded = spark.read.schema("feed_file string").parquet(path).select("feed_file").distinct()
-    return rows.join(loaded, "feed_file", "left_anti")
+
+def ingest_batch(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
+    """Load the extract files of ``lines`` that no complete load under ``out_dir`` holds yet.
+
+    One load runs at a time. Folders of loads that stopped are never read.
+    """
+    loaded = read_manifest(spark, out_dir).select("feed_file")
+    new = lines.join(loaded, "feed_file", "left_anti")
+    load = f"load={uuid.uuid4().hex}"
+    classified = classify_lines(new)
+    typed_rows(classified).write.partitionBy("fecha_dato").parquet(os.path.join(out_dir, "panel", load))
+    rejected_rows(classified).write.parquet(os.path.join(out_dir, "quarantine", load))
+    file_accounts(new).write.parquet(os.path.join(out_dir, "manifest", load))
+
+
+def _complete_loads(spark: SparkSession, out_dir: str) -> list[str]:
+    """Names of the loads whose manifest has Spark's mark of a finished write."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, "manifest", "load=*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
+def _read_loads(spark: SparkSession, out_dir: str, table: str, schema) -> DataFrame:
+    root = os.path.join(out_dir, table)
+    paths = [os.path.join(root, load) for load in _complete_loads(spark, out_dir)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("load")
+
+
+def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per loaded extract file."""
+    return _read_loads(spark, out_dir, "manifest", MANIFEST_SCHEMA)
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed rows of all complete loads."""
+    columns = typed_rows(classify_lines(spark.createDataFrame([], FEED_SCHEMA))).schema
+    return in_file_order(_read_loads(spark, out_dir, "panel", columns))
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected lines of all complete loads."""
+    return _read_loads(spark, out_dir, "quarantine", "feed_file string, line_no bigint, n_fields int, line string")
 
 
 def csv_rows(lines: DataFrame) -> DataFrame:
@@ -103,16 +162,6 @@ def csv_rows(lines: DataFrame) -> DataFrame:
     ).where("fecha_dato IS NOT NULL AND ncodpers IS NOT NULL")
 
 
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested table with its columns back in file order."""
-    df = spark.read.parquet(table_dir)
-    return df.select(*KEYS, F.col("fecha_dato").cast("date").alias("fecha_dato"),
-                     *[c for c in PANEL_COLUMNS if c != "fecha_dato"])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and (fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
-                                 or len(fs.listStatus(hpath)) > 0)
+def in_file_order(typed: DataFrame) -> DataFrame:
+    """Columns of a table partitioned by date, back in the order of the extract files."""
+    return typed.select(*KEYS, F.col("fecha_dato").cast("date").alias("fecha_dato"), *[c for c in PANEL_COLUMNS if c != "fecha_dato"])

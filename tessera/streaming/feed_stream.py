@@ -68,7 +68,7 @@ def run_until_caught_up(spark: SparkSession, landing_dir: str, out_dir: str, che
 
 
 def read_panel(spark: SparkSession, out_dir: str) -> DataFrame:
-    return FD.read_ingested(spark, os.path.join(out_dir, "panel"))
+    return FD.in_file_order(spark.read.parquet(os.path.join(out_dir, "panel")))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

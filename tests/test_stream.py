@@ -1,6 +1,6 @@
 """The streaming ingest: same rows as the batch ingest, across a restart, no duplicates."""
 
-import os
+import pytest
 
 from tessera.sources import feed as FD
 from tessera.streaming import feed_stream
@@ -45,30 +45,37 @@ def test_stream_matches_batch_across_restart(spark, tmp_path):
     assert sorted(r.n_fields for r in rejects) == [3, 48]
 
 
-def test_batch_rerun_adds_nothing(spark, tmp_path):
-    table, quarantine, landing = (str(tmp_path / p) for p in ("t", "q", "l"))
-    _file(spark, landing, "extract/2016-01/a.csv", [HEADER, _line("2016-01-28", 201), "x,y"])
-    lines = spark.read.parquet(landing)
-    FD.ingest_batch(spark, lines, table, quarantine)
-    FD.ingest_batch(spark, lines, table, quarantine)
-    assert FD.read_ingested(spark, table).count() == 1
-    assert spark.read.parquet(quarantine).count() == 1
-    assert os.path.isdir(table)
+def _loaded(spark, out):
+    """What readers see: accepted and rejected lines, and the files listed."""
+    return (sorted((r.feed_file, r.line_no) for r in FD.read_ingested(spark, out).collect()),
+            sorted((r.feed_file, r.line_no) for r in FD.read_quarantine(spark, out).collect()),
+            sorted(r.feed_file for r in FD.read_manifest(spark, out).collect()))
 
 
-def test_rerun_after_a_rejected_file_and_a_stop_between_the_writes(spark, tmp_path):
-    table, quarantine, landing = (str(tmp_path / p) for p in ("t", "q", "l"))
-    _file(spark, landing, "extract/2016-01/bad.csv", [HEADER, "x,y"])
+def test_a_stop_at_any_step_loses_and_repeats_no_line(spark, tmp_path, monkeypatch):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _file(spark, landing, "a.csv", [HEADER, _line("2016-01-28", 201), "x,y"])
+    _file(spark, landing, "bad.csv", [HEADER, "x,y"])  # no line accepted
+    first = ([("a.csv", 2)], [("a.csv", 3), ("bad.csv", 2)], ["a.csv", "bad.csv"])
     for _ in range(2):
-        FD.ingest_batch(spark, spark.read.parquet(landing), table, quarantine)
-    assert spark.read.parquet(quarantine).count() == 1
-    _file(spark, landing, "extract/2016-02/b.csv", [HEADER, _line("2016-02-28", 202), "x,y"])
+        FD.ingest_batch(spark, spark.read.parquet(landing), out)
+        assert _loaded(spark, out) == first
+
+    _file(spark, landing, "b.csv", [_line("2016-02-28", 202), "", "x,y", _line("2016-02-28", 202)])
     lines = spark.read.parquet(landing)
-    new = lines.where("feed_file LIKE '%b.csv'")
-    FD.typed_rows(FD.classify_lines(new)).write.mode("append").partitionBy("fecha_dato").parquet(table)
-    FD.ingest_batch(spark, lines, table, quarantine)
-    assert FD.read_ingested(spark, table).count() == 1
-    assert spark.read.parquet(quarantine).count() == 2
+    for step in ("typed_rows", "rejected_rows", "file_accounts"):  # stops before each of the three writes
+        with monkeypatch.context() as patch:
+            patch.setattr(FD, step, lambda rows: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                FD.ingest_batch(spark, lines, out)
+        assert _loaded(spark, out) == first
+    unfinished = FD.file_accounts(lines.where("feed_file = 'b.csv'")).write  # a stop while the manifest is written
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/manifest/load=stopped")
+    assert _loaded(spark, out) == first
+    for _ in range(2):
+        FD.ingest_batch(spark, lines, out)
+        assert _loaded(spark, out) == ([("a.csv", 2), ("b.csv", 1), ("b.csv", 4)], [*first[1][:1], ("b.csv", 3), *first[1][1:]],
+                                       ["a.csv", "b.csv", "bad.csv"])
 
 
 def test_quoted_csv_keeps_commas_of_province_names(spark):
