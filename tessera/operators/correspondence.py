@@ -231,20 +231,25 @@ def profile_deviation(rows: DataFrame, key: str, width: int, col: str = COUNTS)
     return out.select(key, "mass", F.sqrt("_d2").alias("distance"), (F.col("mass") * F.col("_d2")).alias("inertia"))
 
 
-def profile_distances(rows: DataFrame, key: str, width: int, col: str = COUNTS) -> DataFrame:
-    """Chi-square distance between the profiles of every ordered pair of kept rows.
-
-    The result has one row per pair: aggregate the rows first, or use ``profile_deviation``,
-    which has one row per row.
-    """
+def profile_points(rows: DataFrame, key: str, width: int, col: str = COUNTS) -> DataFrame:
+    """Kept rows as points ``x`` whose Euclidean distance is the chi-square distance of their profiles."""
     wm = with_margins(rows, key, width, col)
     n = F.col("_n").cast("double")
     scaled = []
     for j in range(width):
         c = F.get(F.col("_ctot"), j) / n
         scaled.append(F.when(c > 0, F.get(F.col(col), j) / F.col("_rtot") / F.sqrt(c)).otherwise(F.lit(0.0)))
-    prof = wm.select(F.col(key), F.array(*scaled).alias("_x"))
-    a = prof.select(F.col(key).alias("_a"), F.col("_x").alias("_xa"))
-    b = prof.select(F.col(key).alias("_b"), F.col("_x").alias("_xb"))
+    return wm.select(F.col(key), F.array(*scaled).alias("x"))
+
+
+def profile_distances(rows: DataFrame, key: str, width: int, col: str = COUNTS) -> DataFrame:
+    """Chi-square distance between the profiles of every ordered pair of kept rows.
+
+    The result has one row per pair: aggregate the rows first, or use ``profile_deviation``,
+    which has one row per row, or the nearest rows of ``profile_points``.
+    """
+    prof = profile_points(rows, key, width, col)
+    a = prof.select(F.col(key).alias("_a"), F.col("x").alias("_xa"))
+    b = prof.select(F.col(key).alias("_b"), F.col("x").alias("_xb"))
     d2 = F.aggregate(F.zip_with("_xa", "_xb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
     return a.crossJoin(b).select(F.col("_a"), F.col("_b"), F.sqrt(d2).alias("distance"))

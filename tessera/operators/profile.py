@@ -75,16 +75,46 @@ def table_shape(df: DataFrame, key: str, cols: Sequence[str], present=sql_presen
     )
 
 
-def presence_patterns(df: DataFrame, key: str, cols: Sequence[str], present=sql_present_token,
-                      sep: str = ", ") -> DataFrame:
-    """Per row, names of its present columns in column order: as text ('' if none) and as array."""
-    named = "array(" + ", ".join(f"CASE WHEN {present(c)} THEN {text.lit(c)} END" for c in cols) + ")"
-    filled = F.expr(f"filter({named}, x -> x IS NOT NULL)")
-    return df.select(F.col(key), F.array_join(filled, sep).alias("pattern"), filled.alias("filled"))
+_WORD_BITS = 63  # flags packed into one bigint; the sign bit stays free
+
+
+def packed_flags(conditions: Sequence[str]) -> list[Column]:
+    """SQL conditions packed as bits into columns ``_bits0``, ``_bits1``, ... of a row.
+
+    Rows are grouped and compared by these few numbers instead of by names or values.
+    """
+    words = [conditions[k: k + _WORD_BITS] for k in range(0, len(conditions), _WORD_BITS)]
+    return [F.expr(" | ".join(f"(CASE WHEN {c} THEN {1 << i}L ELSE 0L END)" for i, c in enumerate(word))).alias(f"_bits{w}")
+            for w, word in enumerate(words)]
 
 
-def pattern_counts(patterns: DataFrame) -> DataFrame:
-    return patterns.groupBy("pattern").agg(F.count(F.lit(1)).alias("n_parts"))
+def flagged_names(names: Sequence[str]) -> Column:
+    """The names whose bits are set in the columns of ``packed_flags``, in order."""
+    words = ", ".join(f"_bits{w}" for w in range(-(-len(names) // _WORD_BITS)))
+    listed = ", ".join(text.lit(n) for n in names)
+    return F.expr(f"filter(array({listed}), (name, i) -> "
+                  f"shiftright(get(array({words}), i div {_WORD_BITS}), i % {_WORD_BITS}) & 1L = 1L)")
+
+
+def presence_patterns(df: DataFrame, key: str, cols: Sequence[str], present=sql_present_token,
+                      sep: str = ", ") -> DataFrame:
+    """Per distinct ``key``, names of its present columns in column order: as text ('' if none)
+    and as array. Only packed flags are shuffled to collapse copies."""
+    packed = df.select(F.col(key), *packed_flags([present(c) for c in cols])).distinct()
+    named = packed.select(key, flagged_names(cols).alias("filled"))
+    return named.select(key, F.array_join("filled", sep).alias("pattern"), "filled")
+
+
+def pattern_counts(df: DataFrame, key: str, cols: Sequence[str], present=sql_present_token, sep: str = ", ") -> DataFrame:
+    """``pattern``, ``filled`` and ``n_parts``: how many distinct keys have each set of present columns.
+
+    Counted by packed flags; each pattern gets its names afterwards, once.
+    """
+    flags = packed_flags([present(c) for c in cols])
+    words = [f"_bits{w}" for w in range(len(flags))]
+    counts = df.select(F.col(key), *flags).distinct().groupBy(*words).agg(F.count(F.lit(1)).alias("n_parts"))
+    named = counts.select(flagged_names(cols).alias("filled"), "n_parts")
+    return named.select(F.array_join("filled", sep).alias("pattern"), "filled", "n_parts")
 
 
 def token_sequence(df: DataFrame, key: str, cols: Sequence[str], present=sql_present_token,

@@ -7,6 +7,8 @@ inspected). Exact copies of a part count once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,3 +174,55 @@ def measure_pca(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     _, pca = multivariate.fit_pca(vectors, "features", min(k, len(cols)))
     rows = multivariate.oriented_components(pca)
     return spark.createDataFrame(rows, "component int, variance_ratio double, loadings array<double>")
+
+
+# --- routes ------------------------------------------------------------------------------
+
+def _stations(columns: list[str]) -> dict[str, list[str]]:
+    """Columns of each station; names are ``L{line}_S{station}_F{feature}``."""
+    found: dict[str, list[str]] = {}
+    for column in columns:
+        found.setdefault(column.rpartition("_F")[0], []).append(column)
+    return found
+
+
+def route_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure rate of each set of stations that parts visit, from their measurements and tokens.
+
+    A part's stations travel as packed flags, so both wide tables shrink to a few numbers a
+    part before they are joined and grouped.
+    """
+    measures, tokens = (read_table(spark, tables_dir, t) for t in ("part_measures", "part_tokens"))
+    measured, marked = _stations(measure_columns(measures)), _stations(profile.value_columns(tokens, [KEY]))
+    names = sorted(measured.keys() | marked.keys(), key=lambda n: tuple(map(int, re.findall("[0-9]+", n)))[::-1])
+
+    def flags(columns: dict, present) -> list:
+        return profile.packed_flags([" OR ".join(["false", *(present(c) for c in columns.get(n, []))]) for n in names])
+
+    parts = measures.select(KEY, LABEL, *flags(measured, profile.sql_present_value)).distinct()
+    seen = profile.drop_header_rows(tokens, KEY).select(
+        F.expr(f"try_cast({KEY} AS bigint)").alias("_part"), *flags(marked, profile.sql_present_token)).distinct()
+    words = [c for c in parts.columns if c.startswith("_bits")]
+    both = parts.alias("m").join(seen.alias("t"), F.col(KEY) == F.col("_part"), "left").select(
+        LABEL, *[F.expr(f"m.{w} | coalesce(t.{w}, 0L)").alias(w) for w in words])
+    counts = both.groupBy(*words).agg(F.count(F.lit(1)).alias("n_parts"), F.count(LABEL).alias("n_inspected"),
+                                      F.count_if(F.col(LABEL) == 1).alias("n_failed"))
+    named = counts.select(profile.flagged_names(names).alias("stations"), "n_parts", "n_inspected", "n_failed")
+    return named.select(F.array_join("stations", ", ").alias("route"), "*",
+                        F.expr("try_divide(n_failed, n_inspected)").alias("failure_rate"))
+
+
+ROUTE_FAILURE_RATES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM part_measures),
+cells AS (SELECT Id, feature FROM (UNPIVOT m ON COLUMNS(* EXCLUDE (Id, Response)) INTO NAME feature VALUE v)
+          UNION ALL
+          SELECT TRY_CAST(Id AS BIGINT), feature
+          FROM (UNPIVOT (SELECT * FROM part_tokens WHERE Id <> 'Id') ON COLUMNS(* EXCLUDE (Id)) INTO NAME feature VALUE v) WHERE v <> ''),
+visits AS (SELECT DISTINCT Id, regexp_extract(feature, '^L[0-9]+_S[0-9]+') AS station,
+                  regexp_extract(feature, '_S([0-9]+)', 1)::INT AS number FROM cells),
+routes AS (SELECT m.Id, m.Response, coalesce(list(station ORDER BY number, station) FILTER (station IS NOT NULL), [])::VARCHAR[] AS stations
+           FROM m LEFT JOIN visits USING (Id) GROUP BY ALL)
+SELECT array_to_string(stations, ', ') AS route, stations, count(*) AS n_parts, count(Response) AS n_inspected,
+       count(*) FILTER (Response = 1) AS n_failed, count(*) FILTER (Response = 1) / nullif(count(Response), 0) AS failure_rate
+FROM routes GROUP BY stations
+"""

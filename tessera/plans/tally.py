@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import correspondence as ca
+from tessera.operators.neighbours import nearest_rows
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -183,6 +184,19 @@ FROM prof a JOIN prof b USING (col) GROUP BY ALL
 """
 
 
+def tally_nearest_labels(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The labels whose profiles are most like each label's, by chi-square distance."""
+    points = ca.profile_points(_label_rows(spark, tables_dir), LABEL, WIDTH)
+    return nearest_rows(points, LABEL, "x", k)
+
+
+TALLY_NEAREST_LABELS_SQL = "WITH d AS (" + TALLY_LABEL_DISTANCES_SQL + """),
+n AS (SELECT label_a, label_b, distance, row_number() OVER (PARTITION BY label_a ORDER BY distance, label_b) AS rank
+      FROM d WHERE label_a <> label_b)
+SELECT label_a AS row_label, rank, label_b AS neighbour, distance FROM n WHERE rank <= 5
+"""
+
+
 def tally_label_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each label's profile lies from the average one, and its share of the inertia."""
     return ca.profile_deviation(_label_rows(spark, tables_dir), LABEL, WIDTH)

@@ -211,9 +211,9 @@ def feature_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> Data
 
 
 def feature_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct parts with a present token, per feature, from each part's filled columns."""
-    filled = part_presence_patterns(spark, tables_dir).select(F.explode("filled").alias("feature"))
-    return filled.groupBy("feature").agg(F.count(F.lit(1)).alias("n_filled"))
+    """Distinct parts with a present token, per feature, from the counts of their patterns."""
+    filled = _patterns(spark, tables_dir).select(F.explode("filled").alias("feature"), "n_parts")
+    return filled.groupBy("feature").agg(F.sum("n_parts").alias("n_filled"))
 
 
 FEATURE_FILL_COUNTS_SQL = _TOKEN_CELLS_CTE + """
@@ -246,7 +246,9 @@ def _per_part(spark: SparkSession, tables_dir: str, fn) -> DataFrame:
 
 
 def part_presence_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_part(spark, tables_dir, lambda rows, cols: profile.presence_patterns(rows, KEY, cols))
+    """Per part, the names of its filled token columns, as text and as array."""
+    raw = read_table(spark, tables_dir, "part_tokens")
+    return profile.presence_patterns(profile.drop_header_rows(raw, KEY), KEY, profile.value_columns(raw, [KEY]))
 
 
 PART_PRESENCE_PATTERNS_SQL = _TOKEN_CELLS_CTE + """
@@ -256,9 +258,14 @@ FROM cells GROUP BY Id
 """
 
 
+def _patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_table(spark, tables_dir, "part_tokens")
+    return profile.pattern_counts(profile.drop_header_rows(raw, KEY), KEY, profile.value_columns(raw, [KEY]))
+
+
 def pattern_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which combinations of filled token columns occur, and how many parts have each."""
-    counts = profile.pattern_counts(part_presence_patterns(spark, tables_dir))
+    counts = _patterns(spark, tables_dir).select("pattern", "n_parts")
     ranked = row_index(counts, [F.col("n_parts").desc(), F.col("pattern").asc()], name="rank", start=1)
     return ranked.select("pattern", "n_parts", F.col("rank").cast("int"))
 

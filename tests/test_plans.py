@@ -2,6 +2,7 @@
 
 import pytest
 
+from tessera.operators import profile
 from tessera.plans import panel, recommend, tally, tokens
 
 JOBS = [tokens.pattern_counts, tokens.feature_value_counts, panel.customer_history_target,
@@ -32,3 +33,10 @@ def test_per_customer_and_per_part_work_uses_no_window(spark, tables, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     fact_windows = [line for line in plan.splitlines() if "Window [" in line and "popularity" not in line]
     assert not fact_windows
+
+
+def test_patterns_are_counted_before_they_get_names(spark, tables):
+    raw = spark.read.parquet(f"{tables}/part_tokens.parquet")
+    counts = profile.pattern_counts(raw, "Id", profile.value_columns(raw, ["Id"]))
+    plan = counts._jdf.queryExecution().executedPlan().toString()  # the root comes first, the scan last
+    assert plan.rindex("filled#") < plan.index("Exchange")

@@ -24,8 +24,15 @@ def test_patterns_and_counts(spark, wide):
     parts = profile.clean_tokens(wide)
     pats = {r.Id: (r.pattern, list(r.filled)) for r in profile.presence_patterns(parts, "Id", COLS).collect()}
     assert pats == {"1": ("A, C", ["A", "C"]), "2": ("", []), "3": ("B, C", ["B", "C"]), "4": ("A, B", ["A", "B"])}
-    counts = profile.pattern_counts(profile.presence_patterns(parts, "Id", COLS))
-    assert counts.agg(F.sum("n_parts")).first()[0] == parts.count() == 4
+    counts = profile.pattern_counts(parts, "Id", COLS)
+    assert {r.pattern: r.n_parts for r in counts.collect()} == {"A, C": 1, "": 1, "B, C": 1, "A, B": 1}
+
+
+def test_flags_beyond_one_word_keep_their_names(spark):
+    names = [f"c{k}" for k in range(200)]
+    rows = spark.range(1, 40).select("id", *profile.packed_flags([f"{k} % id = 0" for k in range(200)]))
+    assert all(r.named == [f"c{k}" for k in range(200) if k % r.id == 0]
+               for r in rows.select("id", profile.flagged_names(names).alias("named")).collect())
 
 
 def test_fill_counts_drop_empty_columns(spark, wide):
