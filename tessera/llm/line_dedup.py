@@ -108,23 +108,26 @@ class LineRuns:
         return found
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4,
+                        copies_count: bool = True) -> DataFrame:
     """``docs`` with every line removed whose key occurs in ``min_docs`` documents or more.
 
     Adds ``n_lines`` (before) and ``n_dropped``. A document that loses all its lines keeps
-    an empty text. ``batches`` is how many portions the documents are counted in.
+    an empty text. ``batches`` is how many portions the documents are counted in. Unless
+    ``copies_count``, documents with the same text count as one, so that a text does not
+    lose its lines for being copied.
     Input columns with the names of the added ones are replaced.
     """
     spark, docs = docs.sparkSession, docs.drop("n_lines", "n_dropped")
     columns = docs.columns
-    row = F.xxhash64("doc_id", "text")
+    row = F.xxhash64("doc_id", "text") if copies_count else F.xxhash64("text")
 
     def keys(batches_of_texts):
         for batch in batches_of_texts:
             yield from _document_lines(batch, min_chars)
 
-    lines = written(docs.select(row.alias("_row"), "text").mapInArrow(keys, "_row bigint, line bigint")
-                    .withColumn("_batch", F.pmod("_row", F.lit(batches))), "lines")
+    lines = docs.select(row.alias("_row"), "text").mapInArrow(keys, "_row bigint, line bigint")
+    lines = written((lines if copies_count else lines.distinct()).withColumn("_batch", F.pmod("_row", F.lit(batches))), "lines")
     runs = LineRuns(spark, min_docs)
     for number in range(batches):
         runs.add(lines.where(F.col("_batch") == number).select("line"))

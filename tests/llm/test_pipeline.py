@@ -48,6 +48,17 @@ def test_each_stage_decides_and_keeps_columns(spark, tables):
     assert [d for d in before if d not in found["benchmark decontamination"]] == [(31, prose(60) + " " + PASSAGE)]
 
 
+def test_a_text_with_many_copies_ends_as_one(spark, tmp_path):
+    often = "\n".join(prose(100 + k) for k in range(3))
+    texts = [often] * 15 + [f"{prose(200 + k)}\nShared line" for k in range(12)]
+    rows = [(k, t, "en", "a", None, "r", "s", k, "c") for k, t in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    assert sorted(r.text for r in docs.collect()) == sorted([often, *(prose(200 + k) for k in range(12))])
+
+
 def test_whole_run(spark, tables, tmp_path):
     mixed = corpus_pipeline.run(spark, tables)
     assert mixed.columns == [*SCHEMA.replace(",", "").split()[:-2:2], "copies"]
