@@ -49,8 +49,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 @_any_columns
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines found in ten documents or more, and documents of which nothing is left."""
-    found = drop_repeated_lines(docs)
+    """Remove lines found in ten different texts or more, and documents of which nothing is left.
+
+    Copies of one text count once: a text that many documents repeat stays whole, for
+    near-duplicate removal to keep one of it.
+    """
+    found = drop_repeated_lines(docs, copies_count=False)
     return (found.where("n_dropped = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
