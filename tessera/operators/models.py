@@ -13,11 +13,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (GBTClassifier, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.sampling import key_uniform
 
 MISSING_FEATURE = -1.0  # stands for a missing code or value inside feature vectors
 
@@ -53,6 +56,29 @@ def mlp(label: str, layers: Sequence[int], features: str = "features", block_siz
                                           blockSize=block_size, seed=seed, maxIter=max_iter)
 
 
+def folded(df: DataFrame, key: str, folds: int, seed: int, out: str = "fold") -> DataFrame:
+    """Rows with a fold number from 0, decided by a hash of their key alone."""
+    return df.withColumn(out, F.floor(key_uniform(key, seed) * folds).cast("int"))
+
+
+def best_by_folds(estimator, grid: list[dict], train: DataFrame, label: str, key: str, folds: int = 3, seed: int = 5):
+    """The model whose parameters predict most labels right when each fold is predicted by a
+    model of the others, fitted again on all of ``train``. Held-out rows take no part."""
+    validator = CrossValidator(
+        estimator=estimator, estimatorParamMaps=[{estimator.getParam(name): v for name, v in choice.items()} for choice in grid],
+        evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy"),
+        numFolds=folds, foldCol="fold", parallelism=len(grid))
+    return validator.fit(folded(train, key, folds, seed)).bestModel
+
+
+def balanced_weights(df: DataFrame, label: str, out: str = "weight") -> DataFrame:
+    """Give each row the weight that makes all labels count alike in total, one in the mean."""
+    counts = df.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_n"))  # one row per class
+    total = counts.agg(F.sum("_n").alias("_total"), F.count(F.lit(1)).alias("_classes"))
+    weights = counts.crossJoin(total).select("_label", (F.col("_total") / (F.col("_classes") * F.col("_n"))).alias(out))
+    return df.join(F.broadcast(weights), F.col(label) == F.col("_label")).drop("_label")
+
+
 def class_probability(prob_col: str, index: int | Column) -> Column:
     """Entry ``index`` of a probability vector; 0 when the vector has no such class."""
     return F.coalesce(F.get(vector_to_array(prob_col), index), F.lit(0.0))
@@ -120,4 +146,4 @@ def save(model, path: str) -> None:
 
 __all__ = ["assemble", "fit_vector_indexer", "forest", "boosted_trees", "mlp",
            "class_probability", "majority_label", "holdout_errors", "parallel_map", "tree_nodes",
-           "label_indexer", "decode_labels", "save"]
+           "label_indexer", "folded", "best_by_folds", "balanced_weights", "decode_labels", "save"]

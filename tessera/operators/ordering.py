@@ -51,3 +51,20 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank: str = "rank") ->
     """The first ``n`` rows in ``order`` with a 1-based rank (a distributed take-ordered)."""
     limited = df.orderBy(*order).limit(n)
     return limited.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_totals(df: DataFrame, order: Sequence[Column | str], columns: Sequence[str], prefix: str = "total_") -> DataFrame:
+    """Add the sum of each of ``columns`` over all rows up to and including a row, in ``order``.
+
+    Each range of rows adds up its own; a table of one row per range supplies what came before.
+    """
+    checkpoint_root(df.sparkSession)
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_part").agg(*[F.sum(c).alias(f"_sum_{c}") for c in columns]).select(
+        "_part", *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(F.broadcast(sums), "_part").select(
+        *df.columns, *[(F.col(f"_before_{c}") + F.sum(c).over(inside)).alias(prefix + c) for c in columns])

@@ -23,7 +23,7 @@ from tessera.operators import models as M
 from tessera.operators import multivariate
 from tessera.operators import panel as P
 from tessera.operators import recommend as R
-from tessera.operators.ordering import row_index
+from tessera.operators.ordering import row_index, running_totals
 from tessera.operators.reshape import array_to_columns
 from tessera.operators.sampling import split_label
 from tessera.plans import measures as MS
@@ -40,6 +40,7 @@ from tessera.sources.tables import read_table
 
 ENTITY = "ncodpers"
 CUSTOMER_SPLIT_SEED = 2016
+ALARM_SEED = 19
 PRODUCT_FOREST = dict(num_trees=15, max_depth=30, max_bins=128)
 PRODUCT_MAX_CATEGORIES = 31
 N_PRODUCTS = len(PRODUCT_COLUMNS)
@@ -379,6 +380,55 @@ def part_failure_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errs
 
 
+def part_failure_alarms(spark: SparkSession, tables_dir: str, out_dir: str | None = None, folds: int = 3) -> DataFrame:
+    """What each alarm cutoff would have caught and raised for nothing, over all inspected parts.
+
+    Failures are rare, so a forest with class weights gives probabilities, and the cutoff of
+    largest Matthews correlation is chosen. Each part is judged by a forest fitted without
+    it. Parts not yet inspected are scored by a forest of all others; those at or above the
+    chosen cutoff are written to ``alarms``, all of them to ``scored``.
+    """
+    out = out_dir or scratch_path(spark, "part_alarms")
+    rows, _ = part_rows(spark, tables_dir)
+    rows.write.parquet(os.path.join(out, "parts"))
+    rows = M.folded(spark.read.parquet(os.path.join(out, "parts")), MS.KEY, folds, ALARM_SEED)
+    inspected = rows.where("label IS NOT NULL").cache()
+    forest = M.forest("label", "features", num_trees=50, max_depth=6).setWeightCol("weight").setMinInstancesPerNode(5)
+
+    def scores(train: DataFrame, wanted: DataFrame) -> DataFrame:
+        model = forest.fit(M.balanced_weights(train, "label"))
+        return model.transform(wanted).select(MS.KEY, "label", M.class_probability("probability", 1).alias("probability"))
+
+    for fold in range(folds):
+        judged = scores(inspected.where(F.col("fold") != fold), inspected.where(F.col("fold") == fold))
+        judged.write.parquet(os.path.join(out, "judged", f"fold={fold}"))
+    scores(inspected, rows.where("label IS NULL")).drop("label").write.parquet(os.path.join(out, "scored"))
+    inspected.unpersist()
+    cutoffs = alarm_cutoffs(spark.read.parquet(os.path.join(out, "judged")))
+    cutoffs.write.parquet(os.path.join(out, "cutoffs"))
+    cutoffs = spark.read.parquet(os.path.join(out, "cutoffs"))
+    scored = spark.read.parquet(os.path.join(out, "scored"))
+    chosen = cutoffs.where("chosen").select("cutoff")  # one row
+    scored.join(F.broadcast(chosen), F.col("probability") >= F.col("cutoff")).drop("cutoff").write.parquet(os.path.join(out, "alarms"))
+    return cutoffs
+
+
+def alarm_cutoffs(judged: DataFrame) -> DataFrame:
+    """Per distinct ``probability``, as cutoff: caught and missed failures, false alarms and
+    cleared parts, their Matthews correlation, and whether it is the largest one."""
+    steps = judged.groupBy(F.col("probability").alias("cutoff")).agg(
+        F.count_if(F.col("label") == 1).alias("caught"), F.count_if(F.col("label") != 1).alias("false_alarms"))
+    all_parts = steps.agg(F.sum("caught").alias("_failed"), F.sum("false_alarms").alias("_passed"))
+    counts = running_totals(steps, [F.desc("cutoff")], ["caught", "false_alarms"]).crossJoin(F.broadcast(all_parts)).select(
+        "cutoff", F.col("total_caught").alias("caught"), (F.col("_failed") - F.col("total_caught")).alias("missed"),
+        F.col("total_false_alarms").alias("false_alarms"), (F.col("_passed") - F.col("total_false_alarms")).alias("cleared"))
+    caught, missed, false_alarms, cleared = (F.col(c).cast("double") for c in counts.columns[1:])
+    root = F.sqrt((caught + missed) * (false_alarms + cleared) * (caught + false_alarms) * (missed + cleared))
+    rated = counts.withColumn("mcc", F.when(root == 0, 0.0).otherwise((caught * cleared - false_alarms * missed) / root))
+    best = rated.agg(F.max(F.struct("mcc", "cutoff")).alias("_best"))
+    return rated.crossJoin(F.broadcast(best)).withColumn("chosen", F.col("cutoff") == F.col("_best.cutoff")).drop("_best")
+
+
 def forest_node_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every node of the fitted part failure forest, with parent links and feature names."""
     rows, names = part_rows(spark, tables_dir)

@@ -16,6 +16,7 @@ from tessera.sources.tables import read_table
 
 BINARY_SEED = 11
 MULTICLASS_SEED = 13
+FOREST_DEPTHS = (1, 3, 5, 8)
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,13 +79,17 @@ def _binary_forest(spark: SparkSession, tables_dir: str):
     parsed = to_vectors(_parsed(spark, tables_dir).where(F.col("sample_set") == "binary"))
     train, test = _split(parsed, (0.7, 0.3), BINARY_SEED)
     train = train.cache()
-    model = M.forest("label", features="features", num_trees=10, seed=BINARY_SEED).fit(train)
+    forest = M.forest("label", features="features", num_trees=10, seed=BINARY_SEED)
+    model = M.best_by_folds(forest, [{"maxDepth": d} for d in FOREST_DEPTHS], train, "label", "line_no")
     majority = M.majority_label(train, "label")
     return model.transform(test), majority
 
 
 def sample_forest_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten-tree forest on the binary samples, fitted on 70% of lines; error on the other 30%."""
+    """Ten-tree forest on the binary samples, fitted on 70% of lines; error on the other 30%.
+
+    The depth of the trees is chosen by cross-validation on the 70%.
+    """
     scored, majority = _binary_forest(spark, tables_dir)
     return M.holdout_errors(scored, "label", "prediction", majority)
 

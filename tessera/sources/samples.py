@@ -25,9 +25,17 @@ def parse_sample_lines(lines: DataFrame, group: str = "sample_set") -> DataFrame
 
 
 def dense_features(indices: Column, values: Column, size: Column) -> Column:
-    """Dense array of length ``size`` with the given entries and 0 elsewhere."""
-    entries = F.map_from_arrays(indices, values)
-    return F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.coalesce(F.element_at(entries, i), F.lit(0.0)))
+    """Dense array of length ``size`` with the given entries (ascending indices) and 0 elsewhere.
+
+    Made of runs of zeros, each with the entry that ends it, so the cost grows with the
+    slots plus the entries.
+    """
+    def run(entry, k):
+        before = F.when(k > 0, F.get(indices, k - 1)).otherwise(F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(0.0), entry - before - 1), F.get(values, k))
+
+    last = F.coalesce(F.element_at(F.when(F.size(indices) > 0, indices), -1), F.lit(-1))
+    return F.concat(F.flatten(F.transform(indices, run)), F.array_repeat(F.lit(0.0), size - last - 1))
 
 
 def to_vectors(parsed: DataFrame, out: str = "features") -> DataFrame:

@@ -106,3 +106,51 @@ def test_codes_come_from_training_only(spark, tmp_path):
     assert [rows[k].sexo_code for k in (8, 9, 10)] == [2.0, 1.0, None]
     assert [rows[k].renta for k in (8, 9, 10)] == [10.0, 25.0, 5.0]
     assert rows[9].nomprov_code == 2.0 and rows[9].segmento_code is None and rows[9].hist_cco == 2
+
+
+def test_alarm_cutoffs_count_every_part(spark):
+    random = np.random.default_rng(2)
+    judged = [(round(float(random.random()), 2), float(random.random() < 0.2)) for _ in range(500)]
+    rows = models.alarm_cutoffs(spark.createDataFrame(judged, "probability double, label double")).collect()
+    best = []
+    for r in rows:
+        hit = [(p >= r.cutoff, label) for p, label in judged]
+        want = [sum(h == alarm and y == failed for h, y in hit) for alarm, failed in ((1, 1), (0, 1), (1, 0), (0, 0))]
+        assert [r.caught, r.missed, r.false_alarms, r.cleared] == want
+        a, b, c, d = want
+        root = ((a + b) * (c + d) * (a + c) * (b + d)) ** 0.5
+        assert r.mcc == pytest.approx((a * d - b * c) / root if root else 0.0)
+        best.append((r.mcc, r.cutoff, r.chosen))
+    assert {r.cutoff for r in rows} == {p for p, _ in judged}
+    assert [chosen for *_, chosen in sorted(best)] == [False] * (len(best) - 1) + [True]
+
+
+def test_balanced_weights_let_a_forest_see_a_rare_label(spark):
+    """Planted: 2 % of rows are positive, all of them in a region that they share with twice as many others."""
+    random = np.random.default_rng(8)
+    rows = []
+    for k in range(3000):
+        near = k % 17 == 0
+        rows.append((k, float(near and random.random() < 0.33), float(random.normal(3 if near else 0, 0.5)), float(random.normal())))
+    from tessera.operators import models as M
+    table = M.assemble(spark.createDataFrame(rows, "id int, label double, a double, b double"), ["a", "b"])
+    train, test = table.where("id % 3 != 0"), table.where("id % 3 = 0")
+    found = {}
+    for name, forest, data in (("plain", M.forest("label", "features"), train),
+                               ("weighted", M.forest("label", "features").setWeightCol("weight"), M.balanced_weights(train, "label"))):
+        right = forest.fit(data).transform(test).where("prediction = label").groupBy("label").count().collect()
+        sizes = {r.label: r["count"] for r in test.groupBy("label").count().collect()}
+        found[name] = sum(r["count"] / sizes[r.label] for r in right) / 2  # the majority label alone gives 0.5
+    assert found["weighted"] > 0.8 > found["plain"]
+
+
+def test_binary_forest_law(spark, tables):
+    r = samples.sample_forest_binary(spark, tables).first()
+    assert r.test_error <= r.majority_error + 3 / r.n_test ** 0.5
+
+
+def test_dense_features_fill_the_gaps(spark):
+    from tessera.sources.samples import dense_features
+    rows = spark.createDataFrame([([0, 3, 4], [1.0, 2.0, 3.0], 7), ([], [], 3), ([2], [5.0], 3)], "i array<int>, v array<double>, n int")
+    found = [r.d for r in rows.select(dense_features(F.col("i"), F.col("v"), F.col("n")).alias("d")).collect()]
+    assert found == [[1.0, 0.0, 0.0, 2.0, 3.0, 0.0, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 5.0]]
