@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import multivariate, profile
-from tessera.operators.ordering import row_index
+from tessera.operators.ordering import row_index, running_totals
 from tessera.operators.reshape import melt
 from tessera.operators.sampling import split_label, sample_rows, sql_key_uniform
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 KEY = "Id"
@@ -226,3 +227,79 @@ SELECT array_to_string(stations, ', ') AS route, stations, count(*) AS n_parts,
        count(*) FILTER (Response = 1) AS n_failed, count(*) FILTER (Response = 1) / nullif(count(Response), 0) AS failure_rate
 FROM routes GROUP BY stations
 """
+
+
+# --- what tells failed parts from passed ones ------------------------------------------------
+
+def _splits(cells: DataFrame) -> DataFrame:
+    """Cells (``feature``, ``value``, ``Response``) to failed and passed parts per distinct value."""
+    return cells.groupBy("feature", "value").agg(F.count_if(F.col(LABEL) == 1).alias("failed"),
+                                                 F.count_if(F.col(LABEL) == 0).alias("passed"))
+
+
+def _strongest(splits: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per feature, the split of largest absolute gap (``failed`` and ``passed`` parts that meet it).
+
+    Gaps of one feature have one denominator, so their whole-number numerators decide.
+    """
+    gap = F.col("failed") * F.col("n_passed") - F.col("passed") * F.col("n_failed")
+    return splits.join(totals, "feature").groupBy("feature").agg(
+        F.min(F.struct((-F.abs(gap)).alias("order"), "value", gap.alias("gap"))).alias("best"))
+
+
+def part_failure_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measurement and token column, the split that best tells failed parts from passed ones.
+
+    For a measurement that is the cutoff of the largest distance between the two groups'
+    distributions, found from running totals over all its values; for tokens, one token.
+    """
+    checkpoint_root(spark)
+    parts, measured = distinct_parts(spark, tables_dir)
+    parts = parts.where(F.col(LABEL).isin(0, 1))
+    tokens = profile.clean_tokens(read_table(spark, tables_dir, "part_tokens"), KEY)
+    marked = profile.value_columns(tokens, [KEY])
+    labels = parts.select(F.col(KEY).cast("string").alias(KEY), LABEL)
+    values = _splits(melt(parts, [LABEL], measured, pos=None, keep_missing=False)).checkpoint()
+    found = _splits(melt(tokens.join(labels, KEY), [LABEL], marked, pos=None, keep_missing=False,
+                         present_sql=lambda c: f"{c} <> ''")).checkpoint()
+
+    totals = [t.groupBy("feature").agg(F.sum("failed").alias("n_failed"), F.sum("passed").alias("n_passed")) for t in (values, found)]
+    running = running_totals(values, ["feature", "value"], ["failed", "passed"])
+    start = running.groupBy("feature").agg(*[(F.max(f"total_{c}") - F.sum(c)).alias(f"_{c}") for c in ("failed", "passed")])
+    below = running.join(F.broadcast(start), "feature").select(  # one row a column
+        "feature", "value", *[(F.col(f"total_{c}") - F.col(f"_{c}")).alias(c) for c in ("failed", "passed")])
+
+    best = [_strongest(below, totals[0]).select("feature", "best.gap", F.col("best.value").alias("cutoff"), F.lit(None).cast("string").alias("token")),
+            _strongest(found, totals[1]).select("feature", "best.gap", F.lit(None).cast("double").alias("cutoff"), F.col("best.value").alias("token"))]
+    features = profile.feature_list(spark, [*measured, *marked]).select("feature")
+    n_failed, n_passed = (F.coalesce(c, F.lit(0)).alias(c) for c in ("n_failed", "n_passed"))
+    rows = (features.join(totals[0].unionByName(totals[1]), "feature", "left").select("feature", n_failed, n_passed)
+            .join(best[0].unionByName(best[1]), "feature", "left"))
+    both = F.col("n_failed") * F.col("n_passed")
+    share = F.when(both > 0, F.col("gap") / both)
+    return rows.select(
+        "feature", "n_failed", "n_passed", share.alias("gap"), *[F.when(both > 0, F.col(c)).alias(c) for c in ("cutoff", "token")],
+        (F.abs(share) * F.sqrt(both / F.when(both > 0, F.col("n_failed") + F.col("n_passed")))).alias("strength"))
+
+
+PART_FAILURE_SIGNALS_SQL = """
+WITH parts AS (SELECT DISTINCT * FROM part_measures WHERE Response IN (0, 1)),
+features AS (SELECT column_name AS feature FROM duckdb_columns()
+             WHERE table_name IN ('part_measures', 'part_tokens') AND column_name NOT IN ('Id', 'Response')),
+m AS (SELECT feature, x, count(*) FILTER (Response = 1) AS f, count(*) FILTER (Response = 0) AS p
+      FROM (UNPIVOT parts ON COLUMNS(* EXCLUDE (Id, Response)) INTO NAME feature VALUE x) GROUP BY ALL),
+t AS (SELECT feature, t, count(*) FILTER (Response = 1) AS f, count(*) FILTER (Response = 0) AS p
+      FROM (UNPIVOT (SELECT DISTINCT * FROM part_tokens WHERE Id <> 'Id') ON COLUMNS(* EXCLUDE (Id)) INTO NAME feature VALUE t) c
+      JOIN parts ON c.Id = parts.Id::VARCHAR WHERE t <> '' GROUP BY ALL),
+s AS (SELECT feature, x AS cutoff, NULL::VARCHAR AS token, sum(f) OVER w AS f, sum(p) OVER w AS p,
+             sum(f) OVER (PARTITION BY feature) AS nf, sum(p) OVER (PARTITION BY feature) AS np
+      FROM m WINDOW w AS (PARTITION BY feature ORDER BY x)
+      UNION ALL
+      SELECT feature, NULL, t, f, p, sum(f) OVER (PARTITION BY feature), sum(p) OVER (PARTITION BY feature) FROM t),
+best AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY abs(f * np - p * nf) DESC, cutoff, token) AS place FROM s)
+SELECT feature, coalesce(nf, 0)::BIGINT AS n_failed, coalesce(np, 0)::BIGINT AS n_passed,
+       CASE WHEN nf * np > 0 THEN f / nf - p / np END AS gap, CASE WHEN nf * np > 0 THEN cutoff END AS cutoff,
+       CASE WHEN nf * np > 0 THEN token END AS token,
+       CASE WHEN nf * np > 0 THEN abs(f / nf - p / np) * sqrt(nf * np / (nf + np)) END AS strength
+FROM features LEFT JOIN (SELECT * FROM best WHERE place = 1) USING (feature)
+"""
