@@ -154,3 +154,33 @@ def test_dense_features_fill_the_gaps(spark):
     rows = spark.createDataFrame([([0, 3, 4], [1.0, 2.0, 3.0], 7), ([], [], 3), ([2], [5.0], 3)], "i array<int>, v array<double>, n int")
     found = [r.d for r in rows.select(dense_features(F.col("i"), F.col("v"), F.col("n")).alias("d")).collect()]
     assert found == [[1.0, 0.0, 0.0, 2.0, 3.0, 0.0, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 5.0]]
+
+
+def test_additions_need_rows_at_both_snapshots(spark):
+    from tessera.plans import additions
+    first, second = additions.PRODUCT_COLUMNS[:2]
+    months = [(1, "2016-01-28", 1, 0), (1, "2016-02-28", 1, 1), (1, "2016-03-28", 0, 1),  # adds the second product
+              (2, "2016-01-28", 0, 0), (2, "2016-03-28", 1, 1),  # a month is missing
+              (3, "2016-03-28", 0, 0), (3, "2016-04-28", 1, 0)]  # too late
+    table = spark.createDataFrame(months, f"ncodpers bigint, day string, {first} int, {second} int").select(
+        "ncodpers", F.to_date("day").alias("fecha_dato"), first, second, *[F.lit(0).alias(c) for c in additions.PRODUCT_COLUMNS[2:]])
+    found = additions.additions(table, "2016-03-28").collect()
+    assert [(r.ncodpers, str(r.fecha_dato), r.held, r.added) for r in found] == [(1, "2016-01-28", 1, 2)]
+
+
+def test_new_product_recommendation_laws(spark, tables, tmp_path):
+    from tessera.plans import additions
+    rows = additions.new_product_recommendations(spark, tables, str(tmp_path / "out")).collect()
+    holdings = {}
+    for r in panel.snapshot_holdings(spark, tables).collect():
+        holdings.setdefault(r.ncodpers, set()).add(r.product)
+    found = {}
+    for r in sorted(rows, key=lambda r: (r.ncodpers, r.rank)):
+        found.setdefault(r.ncodpers, []).append(r)
+    assert found.keys() == {r.ncodpers for r in panel.customers_to_score(spark, tables).collect()}
+    for customer, picks in found.items():
+        own = holdings.get(customer, set())
+        chances = [r.probability for r in picks]
+        assert [r.rank for r in picks] == list(range(1, min(7, 24 - len(own)) + 1)) and not own & {r.product for r in picks}
+        assert chances == sorted(chances, reverse=True) and min(chances) >= 0 and sum(chances) <= 1 + 1e-9
+    assert spark.read.parquet(str(tmp_path / "out" / "errors")).count() == 1
