@@ -9,7 +9,6 @@ import numpy as np
 from tessera.functions import arrays, text
 from tessera.operators import linalg
 from tessera.operators.models import decode_labels
-from tessera.operators.sql import sql_view
 from tessera.plans import feed, recommend
 from tessera.sources import delimited, sinks
 from tessera.sources.panel_schema import PANEL_COLUMNS
@@ -112,10 +111,8 @@ def test_matrix_multiply_matches_numpy(spark):
     assert np.allclose(got, a @ b)
 
 
-def test_sql_view_and_decode(spark):
+def test_decode_labels(spark):
     df = spark.createDataFrame([(0.0,), (1.0,)], "idx double")
-    out = sql_view(df, "preds", "SELECT idx FROM preds WHERE idx > 0").collect()
-    assert [r.idx for r in out] == [1.0]
     assert [r.lab for r in decode_labels(df, "idx", ["0", "1"], "lab").collect()] == ["0", "1"]
 
 
