@@ -212,8 +212,9 @@ def feature_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> Data
 
 def feature_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct parts with a present token, per feature, from the counts of their patterns."""
-    filled = _patterns(spark, tables_dir).select(F.explode("filled").alias("feature"), "n_parts")
-    return filled.groupBy("feature").agg(F.sum("n_parts").alias("n_filled"))
+    # the outer form, as Spark would otherwise test every part for an empty pattern before counting
+    filled = _patterns(spark, tables_dir).select(F.explode_outer("filled").alias("feature"), "n_parts")
+    return filled.where("feature IS NOT NULL").groupBy("feature").agg(F.sum("n_parts").alias("n_filled"))
 
 
 FEATURE_FILL_COUNTS_SQL = _TOKEN_CELLS_CTE + """
