@@ -1,21 +1,29 @@
 """Log probabilities of texts under a three-word language model of the corpus.
 
-All words, pairs and triples of the training texts are counted exactly, and none is dropped, so
-a text is scored with the same context however large the corpus is. Counts and probabilities
-stay in tables that are shuffled by n-gram; no process holds the model as a whole. The
-probability of each distinct triple is worked out once and then joined to its places in texts.
+All words, pairs and triples of the training texts are counted, and none is dropped, so a text is
+scored with the same context however large the corpus is.
+
+Method: texts become blocks of numbered words. Each block sends its distinct n-grams, packed and
+with their counts, to the parts that own their contexts. A part merges what it receives into an
+n-gram trie (see ``ngram_trie``), looks every received n-gram up and answers with quantised
+shares. The block then puts its texts' scores together. No process holds the model as a whole.
+The followers of very common contexts are dealt over all parts.
 
 The model is interpolated with absolute discounting: a pair or triple that was seen keeps its
 discounted share of its context, and the rest of the context's mass goes to the next
 shorter context, at last to the add-one probability of the word. The probabilities of a
-context add up to one.
+context add up to one, but for the rounding of shares to one part in 2,000.
 
 Words are split at ASCII white space, A-Z count as a-z, and every text ends with an end
-token, which also stands before its first word. A null text is an empty one.
+token, which also stands before its first word. A null text is an empty one. Repeated rows are
+scored and counted one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,80 +31,205 @@ from pyspark.sql import functions as F
 
 from tessera.llm import hashing
 from tessera.llm.common import read_table, written
+from tessera.llm.ngram_trie import DISCOUNT, Trie, restored
 
-DISCOUNT = 0.5
+BLOCK_TOKENS = 1 << 21  # a block ends with the text that reaches this size
+PART_TOKENS = 1 << 20  # tokens of the corpus for each part
+COMMON = 4096  # a context with more than this fraction of all tokens is dealt over all parts
 _END = np.uint64(0x0E4D)
+_LOW = (1 << 32) - 1
+_ADDED = ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on in as few bytes as the largest needs, compressed byte by byte."""
+    size = np.min_scalar_type(values.max(initial=0)).itemsize
+    raw = values.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T.tobytes()
+    return bytes([size]) + len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    size, length = data[0], int.from_bytes(data[1:9], "little")
+    raw = np.frombuffer(pa.decompress(data[9:], length, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(size, -1).T).view(f"<u{size}").ravel()
+
+
+def _pair_context(word: np.ndarray) -> np.ndarray:
+    return hashing.mix(word + np.uint64(1))
 
 
-def _streams(texts: pa.Array):
-    """Blocks of texts: first row, hashes with an end token after each text, and text bounds."""
-    for first, _, data, starts in hashing.text_blocks(texts):
-        words, at = hashing.word_hashes(data, starts)
-        yield first, np.insert(words, at[1:], _END), at + np.arange(len(at))
+def _triple_context(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return hashing.mix(hashing.mix(first) + second)
 
 
-def _triples(stream: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each token: a key of the triple that it ends, and the triple's three tokens."""
-    end = np.array([_END])
-    v = np.concatenate([end, stream[:-1]])
-    u = np.where(v == _END, _END, np.concatenate([end, v[:-1]]))
-    return hashing.mix(hashing.mix(hashing.mix(u) + v) + stream), u, v, stream
+def _before(tokens: np.ndarray, end: int) -> np.ndarray:
+    return np.concatenate([[end], tokens[:-1]]).astype(np.int64)
 
 
-def _counted(batches):
-    """Distinct triples of each batch, with their number in the texts that are for training."""
+def _common_contexts(names: np.ndarray, tokens: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts that make up half of the common fraction in a block, and their counts."""
+    least = len(tokens) / (2 * COMMON)
+    v = _before(tokens, end)
+    u = np.where(v == end, end, _before(v, end))
+    counts = np.bincount(v, minlength=len(names))
+    often = counts >= least
+    pairs, n = np.unique((u << 32 | v)[often[u] & often[v]], return_counts=True)
+    pairs, n = pairs[n >= least], n[n >= least]
+    return (np.concatenate([_pair_context(names[often]), _triple_context(names[pairs >> 32], names[pairs & _LOW])]),
+            np.concatenate([counts[often], n]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as blocks: the rows without text, each text's tokens, and the numbered words."""
+    rows, streams, sizes = [], [], []
+
+    def block() -> pa.RecordBatch:
+        names, tokens = np.unique(np.concatenate(streams), return_inverse=True)
+        kept = pa.Table.from_batches(rows).combine_chunks().to_struct_array()
+        kept = kept.combine_chunks() if isinstance(kept, pa.ChunkedArray) else kept
+        length = np.concatenate(sizes)
+        trains = kept.field("trains").to_numpy(zero_copy_only=False).astype(bool)
+        contexts, n = _common_contexts(names, tokens, int(np.searchsorted(names, _END)))
+        one = [0, len(kept)]
+        return pa.record_batch(
+            [pa.ListArray.from_arrays(pa.array(one, pa.int32()), kept), pa.array([_packed(length)]), pa.array([_packed(names)]),
+             pa.array([_packed(tokens)]), pa.array([len(tokens)]), pa.array([int(length[trains].sum())]),
+             pa.array([contexts.view(np.int64)], pa.list_(pa.int64())), pa.array([n], pa.list_(pa.int64()))],
+            ["rows", "sizes", "names", "tokens", "n_tokens", "n_train", "contexts", "context_n"])
+
     for batch in batches:
-        trains, parts, weights = batch.column("trains").to_numpy(zero_copy_only=False), [], []
-        for first, stream, at in _streams(batch.column("text")):
-            parts.append(_triples(stream))
-            weights.append(np.repeat(trains[first: first + len(at) - 1], np.diff(at)))
-        if parts:
-            key, *tokens = (np.concatenate(column) for column in zip(*parts))
-            key, at, place = np.unique(key, return_index=True, return_inverse=True)
-            n = np.bincount(place, np.concatenate(weights), len(key)).astype(np.int64)
-            yield pa.record_batch([*(pa.array(c.view(np.int64)) for c in (key, *(t[at] for t in tokens))), pa.array(n)],
-                                  ["key", "u", "v", "w", "n"])
-
-
-def _in_context(grams: DataFrame, context: list[str], shorter: str) -> DataFrame:
-    """``grams`` with ``p``, their probability after ``context``; ``shorter`` is the one after less context."""
-    contexts = grams.where("n > 0").groupBy(*context).agg(F.sum("n").alias("_all"), F.count(F.lit(1)).alias("_kinds"))
-    share = f"(greatest(n - {DISCOUNT}D, 0D) + {DISCOUNT}D * _kinds * {shorter}) / _all"
-    return grams.join(contexts, context, "left").withColumn("p", F.expr(f"coalesce({share}, {shorter})")).drop("_all", "_kinds")
-
-
-def triple_scores(texts: DataFrame) -> tuple[DataFrame, int]:
-    """``key``, ``known``, ``base`` and ``model`` of every triple in ``texts``, and the number of training tokens.
-
-    The model is learnt from the rows of ``texts`` (``text``, ``trains``) where ``trains`` is true.
-    ``known`` tells whether the last word was seen in training; ``base`` and ``model`` are its
-    log10 probabilities without and with context.
-    """
-    schema = "key bigint, u bigint, v bigint, w bigint, n bigint"
-    triples = written(texts.mapInArrow(_counted, schema).groupBy("key").agg(
-        *(F.max(c).alias(c) for c in "uvw"), F.sum("n").alias("n")), "triples")
-    pairs = written(triples.groupBy("v", "w").agg(F.sum("n").alias("n")), "pairs")
-    words = written(pairs.groupBy("w").agg(F.sum("n").alias("seen")), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    single = words.select("w", "seen", ((F.col("seen") + 1) / F.lit(float(total + distinct + 1))).alias("p1"))
-    after_one = _in_context(pairs.join(single, "w"), ["v"], "p1").select("v", "w", "seen", "p1", F.col("p").alias("p2"))
-    scores = _in_context(triples.join(after_one, ["v", "w"]), ["u", "v"], "p2").select(
-        "key", (F.col("seen") > 0).cast("int").alias("known"), F.log10("p1").alias("base"), F.log10("p").alias("model"))
-    return scores, total
-
-
-def _keys(kept: list[str]):
-    """The columns ``kept`` of each text, with the keys of its triples."""
-    def find(batches):
+        others = batch.select([c for c in batch.schema.names if c != "text"])
+        for first, end, data, starts in hashing.text_blocks(batch.column("text")):
+            words, at = hashing.word_hashes(data, starts)
+            streams.append(np.insert(words, at[1:], _END))
+            sizes.append(np.diff(at) + 1)
+            rows.append(others.slice(first, end - first))
+            if sum(map(len, streams)) >= BLOCK_TOKENS:
+                yield block()
+                rows, streams, sizes = [], [], []
+    if rows:
+        yield block()
+
+
+class _Grams(NamedTuple):
+    """Distinct n-grams of a block, pairs before triples, and how they are dealt to parts."""
+
+    names: np.ndarray  # hash of each word
+    tokens: np.ndarray  # word of each token
+    pair: np.ndarray  # n-gram of each token and the one before
+    triple: np.ndarray  # n-gram of each token and the two before
+    words: tuple[np.ndarray, np.ndarray, np.ndarray]  # first, second and last word; the first of a pair is beyond ``names``
+    context: np.ndarray
+    order: np.ndarray  # n-grams by part
+    cuts: np.ndarray  # where each part begins in ``order``
+    name_order: np.ndarray
+    name_cuts: np.ndarray
+
+
+def _by_part(part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+
+
+def _grams(names: np.ndarray, tokens: np.ndarray, parts: int, common: np.ndarray) -> _Grams:
+    names, tokens = names.astype(np.uint64), tokens.astype(np.int64)
+    end = int(np.searchsorted(names, _END))
+    v = _before(tokens, end)
+    pairs, pair = np.unique(np.append(v << 32 | tokens, end << 32 | end), return_inverse=True)
+    start, pair = pair[-1], pair[:-1]  # two end tokens stand before a text
+    triples, triple = np.unique(np.where(v == end, start, _before(pair, start)) << 32 | tokens, return_inverse=True)
+    first = pairs[triples >> 32]
+    words = (np.concatenate([np.full(len(pairs), len(names)), first >> 32]),
+             np.concatenate([pairs >> 32, first & _LOW]), np.concatenate([pairs & _LOW, triples & _LOW]))
+    context = np.concatenate([_pair_context(names[pairs >> 32]), _triple_context(names[first >> 32], names[first & _LOW])])
+    part = np.where(np.isin(context, common), hashing.mix(context + names[words[2]]), context) % np.uint64(parts)
+    return _Grams(names, tokens, pair, triple + len(pairs), words, context, *_by_part(part, parts),
+                  *_by_part(hashing.mix(names) % np.uint64(parts), parts))
+
+
+def _requests(parts: int, common: np.ndarray):
+    """For each block and part: the block's words and n-grams of that part, with counts in training texts."""
+    def ask(batches):
         for batch in batches:
-            keys, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-            for _, stream, at in _streams(batch.column("text")):
-                keys.append(_triples(stream)[0])
-                sizes.append(np.diff(at))
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)),
-                                             pa.array(np.concatenate(keys).view(np.int64)))
-            yield pa.record_batch([*(batch.column(c) for c in kept), lists], [*kept, "_keys"])
-    return find
+            for row in batch.to_pylist():
+                g = _grams(_unpacked(row["names"]), _unpacked(row["tokens"]), parts, common)
+                weight = np.repeat(np.array(row["trains"], float), _unpacked(row["sizes"]))
+                n = (np.bincount(g.pair, weight, len(g.context)) + np.bincount(g.triple, weight, len(g.context))).astype(np.int64)
+                name_n = np.bincount(g.tokens, weight, len(g.names)).astype(np.int64)
+                names = np.append(g.names, np.uint64(0))
+                out = []
+                for p in range(parts):
+                    grams = g.order[g.cuts[p]: g.cuts[p + 1]]
+                    own = g.name_order[g.name_cuts[p]: g.name_cuts[p + 1]]
+                    used = np.zeros(len(names), bool)
+                    for w in g.words:
+                        used[w[grams]] = True
+                    used[-1] = True  # stands for no word, and comes last
+                    number = np.cumsum(used) - 1
+                    out.append([_packed(x) for x in (g.names[own], name_n[own], names[used], *(number[w[grams]] for w in g.words), n[grams])])
+                yield pa.record_batch([pa.array(range(parts), pa.int32()), pa.array([row["block"]] * parts, pa.int64()),
+                                       *(pa.array(c, pa.binary()) for c in zip(*out))],
+                                      ["part", "block", "own", "own_n", "names", "u", "v", "w", "n"])
+    return ask
+
+
+def _request_grams(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Context and follower of each n-gram of a request."""
+    names = _unpacked(row["names"]).astype(np.uint64)
+    u, v, w = (_unpacked(row[c]) for c in "uvw")
+    return np.where(u == len(names) - 1, _pair_context(names[v]), _triple_context(names[u], names[v])), names[w]
+
+
+def _answers(common: np.ndarray):
+    """Merge the requests of one part into a trie, and answer each from it."""
+    def answer(requests: pa.Table) -> pa.Table:
+        rows = requests.to_pylist()
+        grams = [(*_request_grams(r), _unpacked(r["n"])) for r in rows]
+        trie = Trie(*(np.concatenate(c) for c in zip(*grams)), common)
+        del grams
+        own = [_unpacked(r["own"]).astype(np.uint64) for r in rows]
+        words, place = np.unique(np.concatenate(own), return_inverse=True)
+        seen = np.bincount(place, np.concatenate([_unpacked(r["own_n"]) for r in rows]), len(words)).astype(np.int64)
+        out = []
+        for k, row in enumerate(rows):
+            share, rest = trie.find(*_request_grams(row))
+            context, total, kinds = trie.totals if k == 0 else (np.zeros(0, np.uint64),) * 3
+            out.append({"part": row["part"], "block": row["block"], "seen": _packed(seen[np.searchsorted(words, own[k])]),
+                        "share": _packed(share), "rest": _packed(rest), "n_words": int((seen > 0).sum()) if k == 0 else 0,
+                        "contexts": context.view(np.int64).tolist(), "totals": total.tolist(), "kinds": kinds.tolist()})
+        return pa.Table.from_pylist(out, pa.schema([
+            ("part", pa.int32()), ("block", pa.int64()), ("seen", pa.binary()), ("share", pa.binary()), ("rest", pa.binary()),
+            ("n_words", pa.int64()), *((c, pa.list_(pa.int64())) for c in ("contexts", "totals", "kinds"))]))
+    return answer
+
+
+def _scores(parts: int, common: np.ndarray, totals: np.ndarray, kinds: np.ndarray, n_train: int, n_words: int):
+    """Scores of a block's texts from the answers of all parts."""
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.select(["names", "tokens", "sizes"]).to_pylist()[0]
+        g = _grams(_unpacked(row["names"]), _unpacked(row["tokens"]), parts, common)
+        answers = answers.sort_by("part").to_pydict()
+        seen, share, rest = np.zeros(len(g.names)), np.zeros(len(g.context)), np.zeros(len(g.context))
+        seen[g.name_order] = np.concatenate([_unpacked(x) for x in answers["seen"]])
+        share[g.order] = restored(np.concatenate([_unpacked(x) for x in answers["share"]]))
+        rest[g.order] = restored(np.concatenate([_unpacked(x) for x in answers["rest"]]))
+        if len(common):
+            at = np.minimum(np.searchsorted(common, g.context), len(common) - 1)
+            cut = common[at] == g.context
+            some = np.maximum(totals[at], 1)
+            share = np.where(cut, share / some, share)
+            rest = np.where(cut, np.where(totals[at] > 0, DISCOUNT * kinds[at] / some, 1.0), rest)
+        word = ((seen + 1) / (n_train + n_words + 1))[g.tokens]
+        chance = share[g.triple] + rest[g.triple] * (share[g.pair] + rest[g.pair] * word)
+        sizes = _unpacked(row["sizes"]).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        known = np.add.reduceat((seen > 0)[g.tokens].astype(np.int64), starts)
+        kept = block.column("rows").combine_chunks().flatten()
+        return pa.table([*kept.flatten(), pa.array(sizes), pa.array(known), pa.array(np.full(len(sizes), n_train, np.int64)),
+                         pa.array(np.add.reduceat(np.log10(word), starts)),
+                         pa.array(np.minimum(np.add.reduceat(np.log10(chance), starts), 0.0))],
+                        [*(f.name for f in kept.type), *_ADDED[1:]])
+    return score
 
 
 def scored_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -105,27 +238,50 @@ def scored_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Input columns with the names of the added ones are replaced.
     """
-    texts = docs.select("text", F.lit(False).alias("trains")).unionByName(training.select("text", F.lit(True).alias("trains")))
-    return _scored(docs, texts)
+    texts = docs.withColumns({"_scored": F.lit(True), "_trains": F.lit(False)}).unionByName(
+        training.select("text", F.lit(False).alias("_scored"), F.lit(True).alias("_trains")), allowMissingColumns=True)
+    return _scored(texts)
+
+
+def _scored(texts: DataFrame) -> DataFrame:
+    """Scores of the rows with ``_scored``, learnt from those with ``_trains``."""
+    kept = [f for f in texts.schema if f.name not in (*_ADDED, "_scored", "_trains")]
+    fields = [("scored", "boolean"), ("trains", "boolean"), *((f"c{k}", f.dataType.simpleString()) for k, f in enumerate(kept))]
+    plain = texts.select("text", F.col("_scored").alias("scored"), F.col("_trains").alias("trains"),
+                         *(F.col("`" + f.name.replace("`", "``") + "`").alias(f"c{k}") for k, f in enumerate(kept)))
+    blocks = written(plain.mapInArrow(
+        _blocks, f"rows array<struct<{', '.join(f'{n}: {t}' for n, t in fields)}>>, sizes binary, names binary, tokens binary, "
+        "n_tokens bigint, n_train bigint, contexts array<bigint>, context_n array<bigint>")
+        .withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+    size, n_train = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_train"), F.lit(0))).first()
+    parts = -(-size // PART_TOKENS) or 1
+    found = (blocks.select(F.explode(F.arrays_zip("contexts", "context_n")).alias("x")).groupBy("x.contexts")
+             .agg(F.sum("x.context_n").alias("n")).where(F.col("n") * 2 * COMMON >= size))  # at most 4 * COMMON rows
+    common = np.sort(np.array([r.contexts for r in found.collect()], np.int64).view(np.uint64))
+
+    requests = blocks.select("block", "names", "tokens", "sizes", F.col("rows.trains").alias("trains")).mapInArrow(
+        _requests(parts, common), "part int, block bigint, own binary, own_n binary, names binary, u binary, v binary, w binary, n binary")
+    answers = written(requests.groupBy("part").applyInArrow(
+        _answers(common), "part int, block bigint, seen binary, share binary, rest binary, n_words bigint, "
+        "contexts array<bigint>, totals array<bigint>, kinds array<bigint>"), "answers")
 
+    n_words = answers.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    totals, kinds = np.zeros(len(common), np.int64), np.zeros(len(common), np.int64)
+    for r in (answers.select(F.explode(F.arrays_zip("contexts", "totals", "kinds")).alias("x")).groupBy("x.contexts")
+              .agg(F.sum("x.totals").alias("total"), F.sum("x.kinds").alias("kinds")).collect()):  # one row a common context
+        at = np.searchsorted(common, np.array([r.contexts]).view(np.uint64))
+        totals[at], kinds[at] = r.total, r["kinds"]
 
-def _scored(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with scores; ``texts`` holds all their texts and those for training, see ``triple_scores``."""
-    scores, total = triple_scores(texts)
-    kept = [f for f in docs.schema if f.name not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    names = [f.name for f in kept]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "_keys array<bigint>"])
-    texts = written(docs.select(*names, "text").mapInArrow(_keys(names), schema)
-                    .withColumn("_row", F.monotonically_increasing_id()), "texts")
-    sums = (texts.select("_row", F.explode("_keys").alias("key")).join(scores, "key").groupBy("_row").agg(
-        F.count(F.lit(1)).alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
-        F.sum("model").alias("score")))
-    return texts.drop("_keys").join(sums, "_row").select(
-        *names, "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
+    added = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    scores = blocks.select("block", "rows", "names", "tokens", "sizes").groupBy("block").cogroup(
+        answers.select("block", "part", "seen", "share", "rest").groupBy("block")).applyInArrow(
+        _scores(parts, common, totals, kinds, n_train, n_words), ", ".join([*(f"{n} {t}" for n, t in fields), added]))
+    return scores.where("scored").drop("scored", "trains").toDF(*(f.name for f in kept), *_ADDED[1:])
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model of the six sevenths that are not held out."""
     part = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7, F.lit(0))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", (part == 2).alias("held_out"), "text")
-    return _scored(docs, docs.select("text", (~F.col("held_out")).alias("trains")))
+    return _scored(docs.withColumns({"_scored": F.lit(True), "_trains": ~F.col("held_out")}))

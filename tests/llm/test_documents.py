@@ -139,7 +139,10 @@ def test_repeated_passages_cover_shared_windows(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
-def test_scores_of_frequent_and_rare_words(docs, empty):
+@pytest.mark.parametrize("common", [lm_scoring.COMMON, 10])  # all contexts dealt over the parts, or a few
+def test_scores_of_frequent_and_rare_words(docs, empty, monkeypatch, common):
+    monkeypatch.setattr(lm_scoring, "COMMON", common)
+    monkeypatch.setattr(lm_scoring, "PART_TOKENS", 300)  # several parts
     tokens = [[*WORD.findall(low(t)), "</s>"] for t in TEXTS]
     train = [t for k, t in enumerate(tokens) if zlib.crc32(str(k).encode()) % 7 != 2]
     seen = collections.Counter(w for t in train for w in t)
@@ -163,7 +166,7 @@ def test_scores_of_frequent_and_rare_words(docs, empty):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(seen[w] > 0 for w in own), seen.total())
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
         score = sum(math.log10(chance(g)) for g in zip(["</s>", "</s>", *own], ["</s>", *own], own))
-        assert math.isclose(r.score, score, rel_tol=1e-9) and r.score <= 0
+        assert abs(r.score - score) <= 0.0005 * len(own) and r.score <= 0  # shares are rounded
     assert lm_scoring.scored_texts(empty, docs).count() == 0
 
 
