@@ -69,11 +69,12 @@ class Pointers:
 class Trie:
     """Followers of contexts with their discounted shares, from counted (context, follower) pairs.
 
-    ``spread`` are contexts whose followers are dealt over several tries. Their shares need totals
-    over all tries, so this one keeps discounted counts for them and offers its own ``totals``.
+    ``spread`` marks pairs of contexts whose followers are dealt over several tries. Their shares
+    need totals over all tries, so this one keeps discounted counts and offers its own ``totals``.
     """
 
     def __init__(self, context: np.ndarray, follower: np.ndarray, n: np.ndarray, spread: np.ndarray):
+        cuts = np.unique(context[spread])
         seen = n > 0
         context, follower, n = context[seen], follower[seen], n[seen]
         contexts, rank = np.unique(context, return_inverse=True)
@@ -82,7 +83,7 @@ class Trie:
         owner = (keys >> np.uint64(32)).astype(np.int64)
         kinds = np.bincount(owner, minlength=len(contexts))
         total = np.bincount(owner, counts, len(contexts))
-        cut = np.isin(contexts, spread)
+        cut = np.isin(contexts, cuts)
         self.totals = contexts[cut], total[cut].astype(np.int64), kinds[cut]
         self.contexts = _mapped(contexts)
         self.starts = Pointers(np.concatenate([[0], np.cumsum(kinds)]))
@@ -100,12 +101,13 @@ class Trie:
         rank, wanted = rank[known], (follower[known] >> np.uint64(32)).astype(np.uint32)
         rest[known] = self.rests[rank]
         low, end = self.starts[rank], self.starts[rank + 1]
-        high = end.copy()
-        while (low < high).any():  # the first follower that is not less than the wanted one
-            middle = (low + high) >> 1
-            less = (low < high) & (self.followers[np.minimum(middle, len(self.followers) - 1)] < wanted)
-            high = np.where(less | (low >= high), high, middle)
-            low = np.where(less, middle + 1, low)
+        high, unsure = end.copy(), np.arange(len(low))
+        while len(unsure):  # the first follower that is not less than the wanted one
+            middle = (low[unsure] + high[unsure]) >> 1
+            less = self.followers[middle] < wanted[unsure]
+            low[unsure[less]] = middle[less] + 1
+            high[unsure[~less]] = middle[~less]
+            unsure = unsure[low[unsure] < high[unsure]]
         at = np.minimum(low, len(self.followers) - 1)
         share[known] = np.where((low < end) & (self.followers[at] == wanted), self.shares[at], 0)
         return share, rest
