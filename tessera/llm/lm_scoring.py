@@ -5,9 +5,8 @@ scored with the same context however large the corpus is.
 
 Method: texts become blocks of words, and all words are counted and numbered, frequent ones first.
 Each block sends its distinct n-grams, packed and with their counts, to the parts that own their
-contexts. A part merges what it receives into an
-n-gram trie (see ``ngram_trie``), looks every received n-gram up and answers with quantised
-shares. The block then puts its texts' scores together. No process holds the model as a whole.
+contexts. A part merges what it receives into an n-gram trie (see ``ngram_trie``), looks every
+received n-gram up and answers with quantised shares. The block then puts its texts' scores together. No process holds the model as a whole.
 The followers of very common contexts are dealt over all parts. Blocks are bucketed, so they stay
 where they are while answers travel to them.
 
