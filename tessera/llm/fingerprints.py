@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import read_table, written
 from tessera.llm.components import connected_components
+from tessera.operators.joins import by_shuffle
 
 _SEED = 42
 _LANES = np.uint64(0x0101010101010101)
@@ -85,7 +86,7 @@ def close_pairs(classes: DataFrame) -> DataFrame:
     ).select("bits", "of.*")
     home = halves.select(F.col("bits").alias("a"), "side", F.explode(_anchors("half", 1)).alias("anchor"))
     copies = halves.select(F.col("bits").alias("b"), "side", F.explode(_anchors("half", 2)).alias("anchor"))
-    return home.join(copies, ["side", "anchor"]).where("a != b and bit_count(a ^ b) <= 2").select(
+    return home.join(by_shuffle(copies), ["side", "anchor"]).where("a != b and bit_count(a ^ b) <= 2").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
