@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text
 from tessera.operators import panel as P
 from tessera.operators.encode import column_codes
+from tessera.operators.joins import by_shuffle
 from tessera.plans.panel_sql import (ITEMS_VALUES, N_HELD, PANEL_CTE, as_date, clean, typed)
 from tessera.sources.panel import typed_panel
 from tessera.sources.panel_schema import (ATTRIBUTE_COLUMNS, CATEGORICAL_COLUMNS, PANEL_COLUMNS,
@@ -438,7 +439,7 @@ def customers_to_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_customers_in_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = raw_panel(spark, tables_dir).select(text.parse_long(ENTITY).alias(ENTITY)) \
         .groupBy(ENTITY).agg(F.count(F.lit(1)).alias("n_panel_rows"))
-    return customers_to_score(spark, tables_dir).join(rows, ENTITY)
+    return customers_to_score(spark, tables_dir).join(by_shuffle(rows), ENTITY)
 
 
 SCORE_CUSTOMERS_IN_PANEL_SQL = f"""
@@ -449,8 +450,8 @@ SELECT ncodpers, n_panel_rows FROM r JOIN p USING (ncodpers)
 
 
 def unknown_score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ids = raw_panel(spark, tables_dir).select(text.parse_long(ENTITY).alias(ENTITY))
-    return customers_to_score(spark, tables_dir).join(ids, ENTITY, "left_anti")
+    ids = raw_panel(spark, tables_dir).select(text.parse_long(ENTITY).alias(ENTITY)).distinct()
+    return customers_to_score(spark, tables_dir).join(by_shuffle(ids), ENTITY, "left_anti")
 
 
 UNKNOWN_SCORE_CUSTOMERS_SQL = f"""

@@ -13,3 +13,8 @@ def test_fingerprint_copies_are_not_broadcast(spark):
     from tessera.llm.fingerprints import close_pairs
     classes = spark.range(100).select(F.xxhash64("id").alias("bits"))
     assert joins(close_pairs(classes)) == {"BroadcastHashJoin": 0, "SortMergeJoin": 1}
+
+
+def test_unknown_customers_are_found_by_a_shuffle(spark, tables):
+    from tessera.plans import panel
+    assert joins(panel.unknown_score_customers(spark, tables)) == {"BroadcastHashJoin": 0, "SortMergeJoin": 1}
