@@ -2,8 +2,8 @@
 
 A customer-month (customer, snapshot date) holds a product when any of its rows has
 the flag set, so repeated and conflicting rows are first collapsed per customer-month.
-Every roll-up here is a hash or sort aggregate with map-side partial aggregation,
-so a customer or date that holds a large share of rows is reduced before the shuffle.
+Customer-months are rolled up after their rows are dealt by customer; every other roll-up
+is a hash or sort aggregate with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import text
 from tessera.session import checkpoint_root
 from tessera.sources.panel_schema import (ATTRIBUTE_COLUMNS, HIST_COLUMNS, PRODUCT_COLUMNS,
                                           TARGET_COLUMNS)
@@ -27,14 +28,30 @@ def held(flag: str) -> Column:
     return F.when(F.col(flag) == 1, F.lit(1)).otherwise(F.lit(0))
 
 
+def held_bits(items: Sequence[str] = PRODUCT_COLUMNS) -> Column:
+    """The products that a row holds, as the bits of one number (63 items at most)."""
+    return F.expr(" | ".join(f"if({text.ref(p)} = 1, {1 << i}L, 0L)" for i, p in enumerate(items)))
+
+
+def bit(number: str, i: int) -> Column:
+    """Bit ``i`` of the column ``number``, as 0 or 1."""
+    return F.shiftright(number, i).bitwiseAND(1).cast("int")
+
+
 def customer_months(panel: DataFrame, items: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
     """One row per (customer, date): 1 for each product any of its rows holds, and its row count.
 
     Rows whose date is not a real date form their own NULL-date group, so customers
     without any valid month are still present; callers filter dates as they need.
+
+    A row's products travel as the bits of one number. Few rows share a customer and month,
+    so rows are dealt by customer before anything is grouped: no task then holds more than
+    its share of the customers, and roll-ups per customer need no further shuffle.
     """
-    return panel.groupBy(ENTITY, PERIOD).agg(
-        *[F.max(held(p)).alias(p) for p in items], F.count(F.lit(1)).alias("n_rows"))
+    parts = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # merged ones would fill a task's memory
+    rows = panel.select(ENTITY, PERIOD, held_bits(items).alias("_held")).repartition(parts, ENTITY)
+    months = rows.groupBy(ENTITY, PERIOD).agg(F.bit_or("_held").alias("_held"), F.count(F.lit(1)).alias("n_rows"))
+    return months.select(ENTITY, PERIOD, *[bit("_held", i).alias(p) for i, p in enumerate(items)], "n_rows")
 
 
 def n_held(items: Sequence[str] = PRODUCT_COLUMNS) -> Column:

@@ -18,3 +18,11 @@ def test_fingerprint_copies_are_not_broadcast(spark):
 def test_unknown_customers_are_found_by_a_shuffle(spark, tables):
     from tessera.plans import panel
     assert joins(panel.unknown_score_customers(spark, tables)) == {"BroadcastHashJoin": 0, "SortMergeJoin": 1}
+
+
+def test_customer_months_shuffle_rows_once_before_grouping(spark, tables):
+    from tessera.plans import panel
+    plan = panel.customer_product_months(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]  # what runs before it
+    assert "REPARTITION_BY_NUM" in plan  # not merged into fewer, larger partitions
