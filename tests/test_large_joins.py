@@ -26,3 +26,11 @@ def test_customer_months_shuffle_rows_once_before_grouping(spark, tables):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]  # what runs before it
     assert "REPARTITION_BY_NUM" in plan  # not merged into fewer, larger partitions
+
+
+def test_json_lines_are_compressed(spark, tmp_path):
+    from tessera.sources import sinks
+    path = tmp_path / "lines"
+    sinks.write_json_lines(spark.range(5).selectExpr("to_json(struct(id)) AS json"), "json", str(path))
+    assert list(path.glob("*.txt.gz")) and not list(path.glob("*.txt"))
+    assert sorted(r.value for r in spark.read.text(str(path)).collect()) == [f'{{"id":{i}}}' for i in range(5)]
