@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import multivariate, profile
+from tessera.operators.joins import by_shuffle
 from tessera.operators.ordering import row_index, running_totals
 from tessera.operators.reshape import melt
 from tessera.operators.sampling import split_label, sample_rows, sql_key_uniform
@@ -67,7 +68,7 @@ def measure_token_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     measures = parts.select(F.col(KEY), F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in cols) + ")")
                             .alias("measures"), F.col(LABEL))
     codes = token_code_pivot(spark, tables_dir)
-    return measures.join(codes, KEY).select(KEY, "measures", "token_codes", LABEL)
+    return measures.join(by_shuffle(codes), KEY).select(KEY, "measures", "token_codes", LABEL)
 
 
 def part_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def response_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     inspected = parts.where(F.col(LABEL).isNotNull()).select(KEY, LABEL)
     indexed = row_index(inspected, [F.col(KEY)], name="_i")
     prev = indexed.select((F.col("_i") + 1).alias("_i"), F.col(LABEL).alias("prev_response"))
-    pairs = indexed.join(prev, "_i").groupBy("prev_response", F.col(LABEL).alias("response")).agg(
+    pairs = indexed.join(by_shuffle(prev), "_i").groupBy("prev_response", F.col(LABEL).alias("response")).agg(
         F.count(F.lit(1)).alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("prev_response"))
     return pairs.select("prev_response", "response", "n", share.alias("share"))
@@ -204,7 +205,7 @@ def route_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     seen = profile.drop_header_rows(tokens, KEY).select(
         F.expr(f"try_cast({KEY} AS bigint)").alias("_part"), *flags(marked, profile.sql_present_token)).distinct()
     words = [c for c in parts.columns if c.startswith("_bits")]
-    both = parts.alias("m").join(seen.alias("t"), F.col(KEY) == F.col("_part"), "left").select(
+    both = parts.alias("m").join(by_shuffle(seen.alias("t")), F.col(KEY) == F.col("_part"), "left").select(
         LABEL, *[F.expr(f"m.{w} | coalesce(t.{w}, 0L)").alias(w) for w in words])
     counts = both.groupBy(*words).agg(F.count(F.lit(1)).alias("n_parts"), F.count(LABEL).alias("n_inspected"),
                                       F.count_if(F.col(LABEL) == 1).alias("n_failed"))
@@ -260,7 +261,7 @@ def part_failure_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     marked = profile.value_columns(tokens, [KEY])
     labels = parts.select(F.col(KEY).cast("string").alias(KEY), LABEL)
     values = _splits(melt(parts, [LABEL], measured, pos=None, keep_missing=False)).checkpoint()
-    found = _splits(melt(tokens.join(labels, KEY), [LABEL], marked, pos=None, keep_missing=False,
+    found = _splits(melt(tokens.join(by_shuffle(labels), KEY), [LABEL], marked, pos=None, keep_missing=False,
                          present_sql=lambda c: f"{c} <> ''")).checkpoint()
 
     totals = [t.groupBy("feature").agg(F.sum("failed").alias("n_failed"), F.sum("passed").alias("n_passed")) for t in (values, found)]

@@ -20,6 +20,14 @@ def test_unknown_customers_are_found_by_a_shuffle(spark, tables):
     assert joins(panel.unknown_score_customers(spark, tables)) == {"BroadcastHashJoin": 0, "SortMergeJoin": 1}
 
 
+def test_part_tables_meet_by_a_shuffle_and_codes_come_to_the_cells(spark, tables):
+    from tessera.plans import measures
+    plan = measures.measure_token_join(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [Id#" in plan and "BroadcastHashJoin [Id#" not in plan
+    cells = [line for line in plan.splitlines() if "Join [value#" in line]
+    assert cells and all("BroadcastHashJoin" in line and "BuildRight" in line for line in cells)
+
+
 def test_customer_months_shuffle_rows_once_before_grouping(spark, tables):
     from tessera.plans import panel
     plan = panel.customer_product_months(spark, tables)._jdf.queryExecution().executedPlan().toString()
