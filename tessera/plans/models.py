@@ -366,7 +366,7 @@ def part_failure_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _part_split(spark: SparkSession, tables_dir: str, rows: DataFrame):
     split = MS.train_test_split(spark, tables_dir)
-    tagged = rows.join(split, MS.KEY)
+    tagged = rows.join(by_shuffle(split), MS.KEY)
     return tagged.where(F.col("split") == "train").drop("split"), tagged.where(F.col("split") == "test").drop("split")
 
 
