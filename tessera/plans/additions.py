@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import features as FE
 from tessera.operators import models as M
 from tessera.operators import recommend as R
+from tessera.operators.joins import by_shuffle
 from tessera.operators.sampling import split_label
 from tessera.plans.panel import ENTITY, PERIOD, customer_month_table, panel
 from tessera.session import scratch_path
@@ -45,7 +46,7 @@ def additions(months: DataFrame, until: str) -> DataFrame:
     steps = held.select(PERIOD).distinct().select(PERIOD, F.lead(PERIOD).over(Window.orderBy(PERIOD)).alias("_next"))  # one row a snapshot
     before = held.join(F.broadcast(steps), PERIOD).where(F.col("_next") <= F.lit(until).cast("date"))
     after = held.select(ENTITY, F.col(PERIOD).alias("_next"), F.col("held").alias("_now"))
-    moves = before.join(after, [ENTITY, "_next"])
+    moves = before.join(by_shuffle(after), [ENTITY, "_next"])
     return moves.select(ENTITY, PERIOD, "held", F.expr("_now & ~held").alias("added")).where("added != 0")
 
 
@@ -70,9 +71,9 @@ def new_product_recommendations(spark: SparkSession, tables_dir: str, out_dir: s
     months = customer_month_table(spark, tables_dir)
     additions(months, TARGET_MONTH).write.parquet(os.path.join(out, "additions"))
     moves = spark.read.parquet(os.path.join(out, "additions"))
-    known = panel(spark, tables_dir, [PERIOD, ENTITY, *ATTRIBUTE_COLUMNS]).join(moves, [ENTITY, PERIOD], "left_semi")
+    known = panel(spark, tables_dir, [PERIOD, ENTITY, *ATTRIBUTE_COLUMNS]).join(by_shuffle(moves), [ENTITY, PERIOD], "left_semi")
     row = F.concat_ws("/", ENTITY, PERIOD).alias(ROW)
-    moves.join(_one_row(known, [ENTITY, PERIOD]), [ENTITY, PERIOD]).select(row, "*").write.parquet(os.path.join(out, "examples"))
+    moves.join(by_shuffle(_one_row(known, [ENTITY, PERIOD])), [ENTITY, PERIOD]).select(row, "*").write.parquet(os.path.join(out, "examples"))
     examples = spark.read.parquet(os.path.join(out, "examples"))
     FE.FeatureEncoders.fit(examples).save(os.path.join(out, "encoders"))
     encoders = FE.FeatureEncoders.load(spark, os.path.join(out, "encoders"))
@@ -90,7 +91,7 @@ def new_product_recommendations(spark: SparkSession, tables_dir: str, out_dir: s
 
     asked = _one_row(typed_panel(read_table(spark, tables_dir, "score_requests"), [ENTITY, *ATTRIBUTE_COLUMNS]), [ENTITY])
     now = _holdings(months).where(F.col(PERIOD) == F.lit(TARGET_MONTH).cast("date")).select(ENTITY, "held")
-    wanted = asked.join(now, ENTITY, "left").select(F.col(ENTITY).cast("string").alias(ROW), "*").fillna(0, ["held"])
+    wanted = asked.join(by_shuffle(now), ENTITY, "left").select(F.col(ENTITY).cast("string").alias(ROW), "*").fillna(0, ["held"])
     chances = model.transform(_vectors(wanted, encoders, [ENTITY, "held"])).withColumn("_p", vector_to_array("probability"))
     slots = F.sequence(F.lit(0), F.lit(len(PRODUCT_COLUMNS) - 1))
     ranked = R.rank_candidates(F.transform(slots, lambda i: F.coalesce(F.get("_p", i), F.lit(0.0))),
