@@ -1,4 +1,4 @@
-"""Choosing how two tables meet in a join."""
+"""Choosing how tables are dealt over tasks and how two of them meet in a join."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Lookup tables of up to this many rows are broadcast.
 BROADCAST_ROWS = 100_000
+#: Rows that one task holds at a time where it groups them or fits a model to them.
+ROWS_PER_TASK = 250_000
 
 
 def by_shuffle(df: DataFrame) -> DataFrame:
@@ -22,3 +24,8 @@ def by_shuffle(df: DataFrame) -> DataFrame:
 def lookup(df: DataFrame) -> DataFrame:
     """``df``, broadcast if it is short and joined by a shuffle if not. Counts its rows first."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else by_shuffle(df)
+
+
+def dealt(df: DataFrame, key: str) -> DataFrame:
+    """``df``, dealt by ``key`` over as many parts as its rows need, at least two. Counts its rows first."""
+    return df.repartition(max(2, -(-df.count() // ROWS_PER_TASK)), key)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text
+from tessera.operators.joins import dealt
 from tessera.session import checkpoint_root
 from tessera.sources.panel_schema import (ATTRIBUTE_COLUMNS, HIST_COLUMNS, PRODUCT_COLUMNS,
                                           TARGET_COLUMNS)
@@ -45,11 +46,11 @@ def customer_months(panel: DataFrame, items: Sequence[str] = PRODUCT_COLUMNS) ->
     without any valid month are still present; callers filter dates as they need.
 
     A row's products travel as the bits of one number. Few rows share a customer and month,
-    so rows are dealt by customer before anything is grouped: no task then holds more than
-    its share of the customers, and roll-ups per customer need no further shuffle.
+    so rows are dealt by customer before anything is grouped, and roll-ups per customer need
+    no further shuffle. The number of parts follows the number of rows, so a task holds the
+    same share of the customers however long the panel is.
     """
-    parts = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # merged ones would fill a task's memory
-    rows = panel.select(ENTITY, PERIOD, held_bits(items).alias("_held")).repartition(parts, ENTITY)
+    rows = dealt(panel.select(ENTITY, PERIOD, held_bits(items).alias("_held")), ENTITY)
     months = rows.groupBy(ENTITY, PERIOD).agg(F.bit_or("_held").alias("_held"), F.count(F.lit(1)).alias("n_rows"))
     return months.select(ENTITY, PERIOD, *[bit("_held", i).alias(p) for i, p in enumerate(items)], "n_rows")
 

@@ -36,6 +36,14 @@ def test_customer_months_shuffle_rows_once_before_grouping(spark, tables):
     assert "REPARTITION_BY_NUM" in plan  # not merged into fewer, larger partitions
 
 
+def test_customer_months_are_dealt_over_more_tasks_as_rows_grow(spark, tables, monkeypatch):
+    from tessera.operators import joins as J
+    from tessera.plans import panel
+    rows = panel.raw_panel(spark, tables).count()
+    monkeypatch.setattr(J, "ROWS_PER_TASK", -(-rows // 30))
+    assert panel.customer_product_months(spark, tables).rdd.getNumPartitions() == 30
+
+
 def test_json_lines_are_compressed(spark, tmp_path):
     from tessera.sources import sinks
     path = tmp_path / "lines"
