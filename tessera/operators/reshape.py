@@ -48,9 +48,22 @@ def pivot_values(cells: DataFrame, ids: Sequence[str], feature: str, features: S
 def pivot_strings(cells: DataFrame, ids: Sequence[str], feature: str, value: str,
                   features: Sequence[str], sep: str = ", ") -> DataFrame:
     """Long to wide, joining the non-NULL values of each (ids, feature) with ``sep``; NULL when none."""
-    v = F.col(value)
-    joined = F.when(F.count(v) > 0, F.concat_ws(sep, F.collect_list(v)))
-    return pivot_values(cells, ids, feature, features, joined)
+    slots = string_slots(cells, ids, feature, value, features, sep)
+    return array_to_columns(slots, "slots", features, keep=ids)
+
+
+def string_slots(cells: DataFrame, ids: Sequence[str], feature: str, value: str,
+                 features: Sequence[str], sep: str = ", ", out: str = "slots") -> DataFrame:
+    """One row for each of ``ids``, with an array of one text for each of ``features``: its
+    non-NULL values joined with ``sep``, or NULL. Only cells with a value are gathered."""
+    present = F.when(F.col(value).isNotNull(), F.struct(F.col(feature).alias("f"), F.col(value).alias("v")))
+    found = cells.groupBy(*ids).agg(F.collect_list(present).alias("_found"))
+    names = F.expr("array(" + ", ".join(text.lit(f) for f in features) + ")")
+
+    def joined(name: Column) -> Column:
+        return F.when(F.exists("_found", lambda x: x["f"] == name),
+                      F.array_join(F.transform(F.filter("_found", lambda x: x["f"] == name), lambda x: x["v"]), sep))
+    return found.select(*ids, F.transform(names, joined).alias(out))
 
 
 def array_to_columns(df: DataFrame, col: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

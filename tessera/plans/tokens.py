@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import encode, profile
 from tessera.operators.ordering import row_index, top_n
-from tessera.operators.reshape import melt, pivot_strings
+from tessera.operators.reshape import melt, string_slots
 from tessera.sources.tables import read_table
 
 KEY = "Id"
@@ -139,10 +139,10 @@ GROUP BY Id
 
 def token_string_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the wide token rows from their cells, joining values per part and feature."""
-    cells = token_cells(spark, tables_dir)
     _, cols = _tokens(spark, tables_dir)
-    wide = pivot_strings(cells, [KEY], "feature", "value", cols)
-    return wide.select(F.col(KEY), F.array(*[F.col(f"`{c}`") for c in cols]).alias("token_values"))
+    # every part has a cell in the first column, which keeps parts without any token
+    cells = token_cells(spark, tables_dir).where("value IS NOT NULL OR pos = 1")
+    return string_slots(cells, [KEY], "feature", "value", cols, out="token_values")
 
 
 TOKEN_STRING_PIVOT_SQL = _TOKEN_CELLS_CTE + """

@@ -44,6 +44,15 @@ def test_customer_months_are_dealt_over_more_tasks_as_rows_grow(spark, tables, m
     assert panel.customer_product_months(spark, tables).rdd.getNumPartitions() == 30
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_string_pivot_gathers_tokens_in_one_list(spark, tables):
+    from tessera.plans import tokens
+    assert plan_of(tokens.token_string_pivot(spark, tables)).count("partial_collect_list(") == 1
+
+
 def test_json_lines_are_compressed(spark, tmp_path):
     from tessera.sources import sinks
     path = tmp_path / "lines"
