@@ -328,14 +328,20 @@ def panel_als_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- part failure ----------------------------------------------------------------------------------
 
-def part_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    """Per part: one feature vector of measurements (NULL as 9999999) and token codes, and the label."""
+def part_rows(spark: SparkSession, tables_dir: str, path: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Per part: one feature vector of measurements (NULL as 9999999) and token codes, and the label.
+
+    Written to ``path`` (new scratch folder by default) and read back, so that the many jobs of
+    a fit neither join the wide tables again nor plan their hundreds of columns.
+    """
     joined = MS.measure_token_join(spark, tables_dir)
     measure_names = MS.measure_columns(read_table(spark, tables_dir, "part_measures"))
     token_names = [c for c in read_table(spark, tables_dir, "part_tokens").columns if c != MS.KEY]
     values = F.concat(F.transform("measures", lambda v: F.coalesce(v, F.lit(MS.MISSING_MEASURE))), F.col("token_codes"))
     rows = joined.select(MS.KEY, F.col(MS.LABEL).cast("double").alias("label"), array_to_vector(values).alias("features"))
-    return rows, measure_names + token_names
+    path = path or scratch_path(spark, "part_rows")
+    rows.write.parquet(path)
+    return spark.read.parquet(path), measure_names + token_names
 
 
 def _part_forest(rows: DataFrame):
@@ -390,9 +396,8 @@ def part_failure_alarms(spark: SparkSession, tables_dir: str, out_dir: str | Non
     chosen cutoff are written to ``alarms``, all of them to ``scored``.
     """
     out = out_dir or scratch_path(spark, "part_alarms")
-    rows, _ = part_rows(spark, tables_dir)
-    rows.write.parquet(os.path.join(out, "parts"))
-    rows = M.folded(spark.read.parquet(os.path.join(out, "parts")), MS.KEY, folds, ALARM_SEED)
+    rows, _ = part_rows(spark, tables_dir, os.path.join(out, "parts"))
+    rows = M.folded(rows, MS.KEY, folds, ALARM_SEED)
     inspected = rows.where("label IS NOT NULL").cache()
     forest = M.forest("label", "features", num_trees=50, max_depth=6).setWeightCol("weight").setMinInstancesPerNode(5)
 

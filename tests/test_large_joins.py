@@ -53,6 +53,12 @@ def test_string_pivot_gathers_tokens_in_one_list(spark, tables):
     assert plan_of(tokens.token_string_pivot(spark, tables)).count("partial_collect_list(") == 1
 
 
+def test_part_rows_are_joined_once(spark, tables):
+    from tessera.plans import models
+    rows, names = models.part_rows(spark, tables)
+    assert "Join" not in plan_of(rows) and len(rows.first().features) == len(names)
+
+
 def test_json_lines_are_compressed(spark, tmp_path):
     from tessera.sources import sinks
     path = tmp_path / "lines"
