@@ -59,6 +59,11 @@ def test_part_rows_are_joined_once(spark, tables):
     assert "Join" not in plan_of(rows) and len(rows.first().features) == len(names)
 
 
+def test_search_documents_are_shuffled_once(spark, tables, tmp_path):
+    from tessera.plans import feed
+    assert "Exchange" not in plan_of(feed.panel_search_export(spark, tables, str(tmp_path / "bulk")))
+
+
 def test_json_lines_are_compressed(spark, tmp_path):
     from tessera.sources import sinks
     path = tmp_path / "lines"
