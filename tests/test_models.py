@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.models import assemble, forest
 from tessera.plans import measures, models, panel, samples
 
 
@@ -184,3 +185,14 @@ def test_new_product_recommendation_laws(spark, tables, tmp_path):
         assert [r.rank for r in picks] == list(range(1, min(7, 24 - len(own)) + 1)) and not own & {r.product for r in picks}
         assert chances == sorted(chances, reverse=True) and min(chances) >= 0 and sum(chances) <= 1 + 1e-9
     assert spark.read.parquet(str(tmp_path / "out" / "errors")).count() == 1
+
+
+def test_forests_grow_the_same_trees_with_kept_nodes(spark):
+    rows = spark.range(400).selectExpr("cast(id * 37 % 101 as double) a", "cast(id * 13 % 29 as double) b", "cast(id * id % 7 < 3 as double) label")
+    rows = assemble(rows, ["a", "b"]).cache()
+    estimator = forest("label", "features", num_trees=3, max_depth=25)
+    assert estimator.getCacheNodeIds()  # otherwise all trees go to every task of every level
+    sent = estimator.copy().setCacheNodeIds(False).fit(rows)
+    trees = [model.toDebugString.split("\n", 1)[1] for model in (estimator.fit(rows), sent)]
+    assert trees[0] == trees[1]
+    rows.unpersist()
