@@ -1,5 +1,7 @@
 """Laws for the model jobs: their values are random, their shapes and bounds are not."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +198,24 @@ def test_forests_grow_the_same_trees_with_kept_nodes(spark):
     trees = [model.toDebugString.split("\n", 1)[1] for model in (estimator.fit(rows), sent)]
     assert trees[0] == trees[1]
     rows.unpersist()
+
+
+def test_product_forests_are_saved_at_the_same_time():
+    both, saved = threading.Barrier(2, timeout=10), []
+
+    class Model:
+        def __init__(self, wait=lambda: None):
+            self.wait = wait
+
+        def write(self):
+            return self
+
+        def overwrite(self):
+            return self
+
+        def save(self, path):
+            self.wait()
+            saved.append(path)
+
+    models.ProductForests(Model(), {2: (["0", "1"], Model(both.wait)), 11: (["0", "1"], Model(both.wait))}, {}).save("m")
+    assert sorted(saved) == ["m/forest_02", "m/forest_11", "m/vector_indexer"]
