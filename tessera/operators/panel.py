@@ -91,6 +91,9 @@ def latest_attributes(panel: DataFrame, attrs: Sequence[str] = ATTRIBUTE_COLUMNS
     ``max(struct(date, value))`` picks the latest date and, among that date's rows,
     the greatest value (NULL sorts lowest), all in one aggregate. Back-filled columns
     use the latest month in which they are known instead.
+
+    Spark sorts the rows for an aggregate of texts, so they are dealt by customer first: a
+    task then sorts one share of the customers, not all rows of the files that it reads.
     """
     d = F.col(PERIOD)
     out = [F.max(d).alias("last_" + PERIOD)]
@@ -101,7 +104,7 @@ def latest_attributes(panel: DataFrame, attrs: Sequence[str] = ATTRIBUTE_COLUMNS
         else:
             pick = F.max(F.when(d.isNotNull(), F.struct(d.alias("d"), v.alias("v"))))
         out.append(pick.getField("v").alias(a))
-    return panel.groupBy(ENTITY).agg(*out)
+    return dealt(panel.select(ENTITY, PERIOD, *attrs), ENTITY).groupBy(ENTITY).agg(*out)
 
 
 def history_and_target(cm: DataFrame, target: str, items: Sequence[str] = PRODUCT_COLUMNS,

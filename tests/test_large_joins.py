@@ -70,3 +70,10 @@ def test_json_lines_are_compressed(spark, tmp_path):
     sinks.write_json_lines(spark.range(5).selectExpr("to_json(struct(id)) AS json"), "json", str(path))
     assert list(path.glob("*.txt.gz")) and not list(path.glob("*.txt"))
     assert sorted(r.value for r in spark.read.text(str(path)).collect()) == [f'{{"id":{i}}}' for i in range(5)]
+
+
+def test_latest_attributes_are_sorted_after_dealing_customers(spark, tables):
+    from tessera.plans import panel
+    plan = plan_of(panel.customer_latest_attributes(spark, tables))
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 1
+    assert "Sort" not in plan[plan.index("Exchange hashpartitioning"):]  # what runs before it
