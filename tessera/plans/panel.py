@@ -118,9 +118,14 @@ CELL_CLASSES = ["n_null", "n_empty", "n_na", "n_int", "n_double", "n_string"]
 
 
 def cell_class(c: str) -> str:
-    """SQL: 0 NULL, 1 empty, 2 NA, 3 integer, 4 decimal, 5 other text; each pattern tested at most once."""
+    """SQL: 0 NULL, 1 empty, 2 NA, 3 integer, 4 decimal, 5 other text.
+
+    Numbers begin with a minus sign or a digit, and a single digit is an integer, so only
+    longer texts that begin like a number are matched with the patterns.
+    """
     t = text.sql_trimmed(c)
     return (f"CASE WHEN {t} IS NULL THEN 0 WHEN {t} = '' THEN 1 WHEN {t} = 'NA' THEN 2 "
+            f"WHEN {t} < '-' OR {t} >= ':' THEN 5 WHEN {t} >= '0' AND length({t}) = 1 THEN 3 "
             f"WHEN {t} RLIKE {text.lit(text.INT_PATTERN)} THEN 3 "
             f"WHEN {t} RLIKE {text.lit(text.DECIMAL_PATTERN)} THEN 4 ELSE 5 END")
 
@@ -129,12 +134,12 @@ def panel_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column, how many cells are NULL, empty, NA, integer, decimal or other text, and
     the narrowest type that holds every value.
 
-    Each cell is classed once; the (column, class) counts are a group-by with at most
-    48 x 6 keys, combined map-side, so the shuffle is tiny whatever the row count.
+    Rows become cells first, so that one short rule classes them all. The (column, class)
+    counts are a group-by with at most 48 x 6 keys, combined map-side, so the shuffle is tiny
+    whatever the row count.
     """
-    raw = raw_panel(spark, tables_dir)
-    classes = raw.select(F.posexplode(F.expr("array(" + ", ".join(cell_class(c) for c in PANEL_COLUMNS) + ")"))
-                         .alias("_pos", "_cls"))
+    cells = raw_panel(spark, tables_dir).select(F.posexplode(F.array(*PANEL_COLUMNS)).alias("_pos", "_cell"))
+    classes = cells.select("_pos", F.expr(cell_class("_cell")).alias("_cls"))
     counts = classes.groupBy("_pos").agg(
         *[F.count_if(F.col("_cls") == k).alias(name) for k, name in enumerate(CELL_CLASSES)])
     names = F.array(*[F.lit(c) for c in PANEL_COLUMNS])

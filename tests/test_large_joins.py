@@ -77,3 +77,16 @@ def test_latest_attributes_are_sorted_after_dealing_customers(spark, tables):
     plan = plan_of(panel.customer_latest_attributes(spark, tables))
     assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 1
     assert "Sort" not in plan[plan.index("Exchange hashpartitioning"):]  # what runs before it
+
+
+def test_cells_are_classed_by_one_rule(spark, tables):
+    from tessera.plans import panel
+    assert plan_of(panel.panel_column_types(spark, tables)).count("RLIKE") <= 2
+
+
+def test_cell_classes(spark):
+    from tessera.plans import panel
+    cells = {None: 0, "  ": 1, " NA": 2, "7": 3, " 42 ": 3, "-5": 3, "1.5": 4, "-0.25": 4, "-": 5, "1.": 5, "/": 5, ":": 5, "+1": 5,
+             "2015-01-28": 5, "x": 5, "\u0663": 5}
+    rows = spark.createDataFrame(list(cells.items()), "cell string, expected int")
+    assert rows.selectExpr("cell", "expected", panel.cell_class("cell") + " AS found").where("expected <> found").collect() == []
