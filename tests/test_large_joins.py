@@ -90,3 +90,10 @@ def test_cell_classes(spark):
              "2015-01-28": 5, "x": 5, "\u0663": 5}
     rows = spark.createDataFrame(list(cells.items()), "cell string, expected int")
     assert rows.selectExpr("cell", "expected", panel.cell_class("cell") + " AS found").where("expected <> found").collect() == []
+
+
+def test_backtest_deals_customers_before_grouping(spark, tables):
+    from tessera.plans import recommend
+    plan = plan_of(recommend.missed_at_7(spark, tables))
+    assert "Exchange hashpartitioning(ncodpers" in plan
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning(ncodpers")
