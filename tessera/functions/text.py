@@ -73,7 +73,7 @@ def sql_parse_date(c: str) -> Sql:
 
 
 def sql_strip_spaces_quotes(c: str, upper: bool = False) -> Sql:
-    out = f"translate({ref(c)}, ' \"', '')"
+    out = f"replace(replace({ref(c)}, ' ', ''), '\"', '')"
     return Sql(f"upper({out})" if upper else out)
 
 

@@ -50,15 +50,18 @@ def _repaired(raw: str, n: str) -> text.Sql:
 
 def sort_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``_kind`` (blank, header, accepted or rejected), field count and
-    cleaned fields, repaired where a province name was split."""
-    clean = text.sql_strip_spaces_quotes("line")
-    staged = lines.select("*", F.expr(f"split({clean}, ',', -1)").alias("_raw"), F.expr(f"{clean} = ''").alias("_blank"))
-    staged = staged.select("*", F.expr("size(_raw)").cast("int").alias("n_fields"),
-                           F.expr(_repaired("_raw", "size(_raw)")).alias("_fields"))
+    cleaned fields, repaired where a province name was split.
+
+    ``inline`` makes the fields once for each line. As plain columns they would be made again
+    for every mention of them in a filter on ``_kind``.
+    """
+    raw = f"split({text.sql_strip_spaces_quotes('line')}, ',', -1)"
+    fields = f"struct(CAST(size(r) AS INT) AS n_fields, {_repaired('r', 'size(r)')} AS _fields)"
+    split = lines.select("*", F.expr(f"inline(transform(array({raw}), r -> {fields}))"))
     ok_date = text.sql_parse_date(text.Sql("get(_fields, 0)"))
-    kind = (f"CASE WHEN _blank THEN 'blank' WHEN get(_fields, 0) = 'fecha_dato' THEN 'header' "
+    kind = (f"CASE WHEN n_fields = 1 AND get(_fields, 0) = '' THEN 'blank' WHEN get(_fields, 0) = 'fecha_dato' THEN 'header' "
             f"WHEN n_fields IN ({N_FIELDS}, {N_FIELDS + 1}) AND {ok_date} IS NOT NULL THEN 'accepted' ELSE 'rejected' END")
-    return staged.select("*", F.expr(kind).alias("_kind")).drop("_raw", "_blank")
+    return split.select("*", F.expr(kind).alias("_kind"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -97,3 +97,10 @@ def test_backtest_deals_customers_before_grouping(spark, tables):
     plan = plan_of(recommend.missed_at_7(spark, tables))
     assert "Exchange hashpartitioning(ncodpers" in plan
     assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning(ncodpers")
+
+
+def test_extract_lines_are_split_once(spark, tables):
+    from tessera.plans import feed
+    from tessera.sources import feed as sources
+    rows = sources.typed_rows(sources.classify_lines(feed.feed_lines(spark, tables)))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
