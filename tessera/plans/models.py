@@ -446,11 +446,19 @@ def forest_node_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.tree_nodes(spark, model, names, scratch_path(spark, "part_forest_nodes"))
 
 
+def measure_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per part: its measurements as one vector (NULL as 0), and the response. Written once and
+    read back, so that each pass over them does not look for copies among the wide rows again."""
+    parts, cols = MS.distinct_parts(spark, tables_dir)
+    path = scratch_path(spark, "measure_vectors")
+    multivariate.assemble(parts.select(MS.KEY, MS.LABEL, *cols), cols).select(MS.KEY, MS.LABEL, "features").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def part_failure_mlp(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Network 20-20-2 on the first 20 principal components of the measurements (NULL as 0,
     centred), fitted on the train split; held-out error."""
-    parts, cols = MS.distinct_parts(spark, tables_dir)
-    vectors = multivariate.assemble(parts.select(MS.KEY, MS.LABEL, *cols), cols)
+    vectors = measure_vectors(spark, tables_dir)
     scaler, pca = multivariate.fit_pca(vectors, "features", k)
     projected = pca.transform(scaler.transform(vectors)).select(
         MS.KEY, F.col(MS.LABEL).cast("double").alias("label"), F.col("pca").alias("features"))

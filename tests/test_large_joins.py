@@ -79,6 +79,13 @@ def test_latest_attributes_are_sorted_after_dealing_customers(spark, tables):
     assert "Sort" not in plan[plan.index("Exchange hashpartitioning"):]  # what runs before it
 
 
+def test_backtest_deals_customers_before_grouping(spark, tables):
+    from tessera.plans import recommend
+    plan = plan_of(recommend.missed_at_7(spark, tables))
+    assert "Exchange hashpartitioning(ncodpers" in plan
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning(ncodpers")
+
+
 def test_cells_are_classed_by_one_rule(spark, tables):
     from tessera.plans import panel
     assert plan_of(panel.panel_column_types(spark, tables)).count("RLIKE") <= 2
@@ -92,15 +99,13 @@ def test_cell_classes(spark):
     assert rows.selectExpr("cell", "expected", panel.cell_class("cell") + " AS found").where("expected <> found").collect() == []
 
 
-def test_backtest_deals_customers_before_grouping(spark, tables):
-    from tessera.plans import recommend
-    plan = plan_of(recommend.missed_at_7(spark, tables))
-    assert "Exchange hashpartitioning(ncodpers" in plan
-    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning(ncodpers")
-
-
 def test_extract_lines_are_split_once(spark, tables):
     from tessera.plans import feed
     from tessera.sources import feed as sources
     rows = sources.typed_rows(sources.classify_lines(feed.feed_lines(spark, tables)))
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_measure_vectors_are_saved(spark, tables):
+    from tessera.plans import models
+    assert "Exchange" not in plan_of(models.measure_vectors(spark, tables))
